@@ -1,0 +1,8 @@
+"""Streaming entry points.
+
+The survey inputs are finite extracts delivered once per file year, and every
+study reads them as batch tables. There is no stream, watermark or stateful
+operator to express, so this package holds no code: a new file year is
+processed by re-running the batch jobs in :mod:`surveyframe.plans`, which
+replace their outputs.
+"""
