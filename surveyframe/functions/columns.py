@@ -4,6 +4,11 @@ The raw extracts deliver every value as text with several spellings of
 "missing", outer whitespace, trailing ``.0`` on whole numbers and packed dates.
 These helpers turn such text into SQL values without ever raising under ANSI
 mode: bad input becomes NULL.
+
+Each conversion exists twice: ``sql_*`` returns Spark SQL text over any SQL
+expression, and the plain function wraps it as a Column over a column name.
+Wide projections (a 500-column extract, a 24-column mapping) are built from the
+SQL text in a single ``selectExpr`` call, which keeps plan construction cheap.
 """
 
 from __future__ import annotations
@@ -17,64 +22,97 @@ from pyspark.sql import functions as F
 MISSING_TOKENS: tuple[str, ...] = ("NA", "N/A", "NULL", "NaN", "")
 
 # A plain decimal or exponent number, optionally signed.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+# Outer whitespace, Unicode-aware so tabs and no-break spaces go too. Written
+# with doubled backslashes because Spark SQL string literals unescape them.
+_OUTER_SPACE_SQL = r"(?U)^\\s+|\\s+$"
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
 
-# Outer whitespace, Unicode-aware so tabs and no-break spaces go too.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+def sql_string(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_in(values: Iterable[str]) -> str:
+    return "(" + ", ".join(sql_string(v) for v in values) + ")"
 
 
-def null_missing_token(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """NULL where the raw text equals one of the missing-value tokens."""
-    c = _col(c)
-    return F.when(~c.isin(list(tokens)), c)
+def sql_null_token(expr: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
+    """NULL where the text equals one of the missing-value tokens."""
+    return f"CASE WHEN {expr} IN {sql_in(tokens)} THEN NULL ELSE {expr} END"
 
 
-def to_number(c: Column | str) -> Column:
+def sql_trim(expr: str) -> str:
+    return f"regexp_replace(CAST({expr} AS STRING), '{_OUTER_SPACE_SQL}', '')"
+
+
+def sql_to_number(expr: str) -> str:
     """Double from trimmed text of a plain decimal or exponent number, else NULL.
 
     ``try_cast`` alone would accept ``1d``, ``NaN`` and ``Infinity``; the regex
     guard keeps those (and thousands separators) out.
     """
-    t = F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    t = sql_trim(expr)
+    return f"CASE WHEN {t} RLIKE '{NUMBER_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
 
 
-def to_code(c: Column | str) -> Column:
+def sql_to_code(expr: str) -> str:
     """Code text: outer whitespace trimmed and ``.0`` dropped from whole numbers."""
-    t = F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
-    return F.regexp_replace(t, r"^([+-]?[0-9]+)\.0$", "$1")
+    return f"regexp_replace({sql_trim(expr)}, '^([+-]?[0-9]+)[.]0$', '$1')"
 
 
-def parse_packed_date(c: Column | str) -> Column:
+def sql_parse_packed_date(expr: str) -> str:
     """Date from packed ``ddMMyyyy`` text whose leading zero may be lost.
 
     One trailing ``.0`` is dropped, text shorter than 8 characters is left-padded
     with ``0``, and anything that is not a real calendar date becomes NULL
     (``-9``, 31 February, nine digits).
     """
-    t = F.regexp_replace(_col(c).cast("string"), r"\.0$", "")
-    padded = F.when(F.length(t) < 8, F.lpad(t, 8, "0")).otherwise(t)
-    return F.when(padded.rlike(r"^[0-9]{8}$"), F.try_to_date(padded, "ddMMyyyy"))
+    t = f"regexp_replace(CAST({expr} AS STRING), '[.]0$', '')"
+    padded = f"(CASE WHEN length({t}) < 8 THEN lpad({t}, 8, '0') ELSE {t} END)"
+    return f"CASE WHEN {padded} RLIKE '^[0-9]{{8}}$' THEN try_to_date({padded}, 'ddMMyyyy') END"
 
 
-def null_outside(c: Column | str, lo: float, hi: float) -> Column:
+def sql_null_outside(expr: str, lo: float, hi: float) -> str:
     """Keep values in the half-open interval ``(lo, hi]``; others become NULL."""
-    c = _col(c)
-    return F.when((c > lo) & (c <= hi), c)
+    return f"CASE WHEN {expr} > {lo!r} AND {expr} <= {hi!r} THEN {expr} END"
+
+
+def null_missing_token(name: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    return F.expr(sql_null_token(quote(name), tokens))
+
+
+def to_number(name: str) -> Column:
+    return F.expr(sql_to_number(quote(name)))
+
+
+def to_code(name: str) -> Column:
+    return F.expr(sql_to_code(quote(name)))
+
+
+def parse_packed_date(name: str) -> Column:
+    return F.expr(sql_parse_packed_date(quote(name)))
+
+
+def null_outside(name: str, lo: float, hi: float) -> Column:
+    return F.expr(sql_null_outside(quote(name), lo, hi))
 
 
 def flag_in(c: Column | str, codes: Iterable[str]) -> Column:
     """1 when the code is in the set, else 0; a missing code gives 0."""
-    return F.when(_col(c).isin(list(codes)), F.lit(1)).otherwise(F.lit(0))
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.isin(list(codes)), F.lit(1)).otherwise(F.lit(0))
 
 
 def half_even(c: Column | str, places: int = 2) -> Column:
     """Round half to even at ``places`` decimals."""
-    return F.bround(_col(c), places)
+    return F.bround(F.col(c) if isinstance(c, str) else c, places)
 
 
 def band(c: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Column:
@@ -84,19 +122,19 @@ def band(c: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Colu
     """
     if len(labels) != len(edges) - 1:
         raise ValueError("band needs one label per interval")
-    c = _col(c)
+    col = F.col(c) if isinstance(c, str) else c
     expr = None
     for lo, hi, label in zip(edges[:-1], edges[1:], labels):
-        cond = (c > lo) & (c <= hi)
+        cond = (col > lo) & (col <= hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
 
 
 def band_order(c: Column | str, edges: Sequence[float]) -> Column:
     """1-based position of the right-closed interval holding the value, else NULL."""
-    c = _col(c)
+    col = F.col(c) if isinstance(c, str) else c
     expr = None
     for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
-        cond = (c > lo) & (c <= hi)
+        cond = (col > lo) & (col <= hi)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr

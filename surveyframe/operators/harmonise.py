@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyframe import presets
-from surveyframe.functions.columns import null_outside, parse_packed_date, to_code, to_number
+from surveyframe.functions.columns import (
+    quote,
+    sql_null_outside,
+    sql_parse_packed_date,
+    sql_to_code,
+    sql_to_number,
+)
 
 # A mapping table is configuration, not data; refuse anything this large.
 MAX_MAPPING_ROWS = 10_000
@@ -114,50 +120,65 @@ def present_candidates(df: DataFrame, column: CanonicalColumn) -> list[str]:
     return [c for c in column.candidates if c in header]
 
 
-def first_present(df: DataFrame, candidates: Sequence[str]) -> Column:
-    """First non-NULL value among the candidates present; NULL text when none is."""
-    present = [F.col(c).cast("string") for c in candidates if c in set(df.columns)]
+def first_present(df: DataFrame, candidates: Sequence[str]) -> str:
+    """SQL for the first non-NULL value among the candidates present; NULL text when none is."""
+    header = set(df.columns)
+    present = [f"CAST({quote(c)} AS STRING)" for c in candidates if c in header]
     if not present:
-        return F.lit(None).cast("string")
-    return present[0] if len(present) == 1 else F.coalesce(*present)
+        return "CAST(NULL AS STRING)"
+    return present[0] if len(present) == 1 else "coalesce(" + ", ".join(present) + ")"
 
 
-def convert(raw: Column, kind: str) -> Column:
-    """Convert coalesced raw text to the canonical kind."""
+def convert(raw: str, kind: str) -> str:
+    """SQL converting coalesced raw text to the canonical kind."""
     if kind == "number":
-        return to_number(raw)
+        return sql_to_number(raw)
     if kind == "code":
-        return to_code(raw)
+        return sql_to_code(raw)
     if kind == "date":
-        return parse_packed_date(raw)
+        return sql_parse_packed_date(raw)
     raise ValueError(f"unknown value kind {kind!r}")
 
 
-def raw_values(df: DataFrame, spec: MappingSpec) -> dict[str, Column]:
-    """The coalesced raw text of each canonical column, before conversion."""
+def raw_values(df: DataFrame, spec: MappingSpec) -> dict[str, str]:
+    """SQL for the coalesced raw text of each canonical column, before conversion."""
     return {c.name: first_present(df, present_candidates(df, c)) for c in spec.columns}
 
 
 def harmonise(extract: DataFrame, spec: MappingSpec) -> DataFrame:
-    """Typed core columns of one labelled extract (upper-cased, tokens nulled)."""
+    """Typed core columns of one labelled extract (upper-cased, tokens nulled).
+
+    Two projections: the first coalesces and converts each canonical column,
+    the second applies range rules and derived products; Catalyst collapses
+    them into one.
+    """
     raw = raw_values(extract, spec)
-    typed: dict[str, Column] = {}
+    typed = []
     for c in spec.columns:
         value = convert(raw[c.name], c.kind)
         if c.name in spec.integer_columns:
-            value = value.try_cast("int")
-        if c.name in spec.ranges:
-            lo, hi = spec.ranges[c.name]
-            value = null_outside(value, lo, hi)
-        typed[c.name] = value
-    for name, (left, right) in spec.products.items():
-        typed[name] = typed[left] * typed[right]
-    typed["SOURCE_PERIOD"] = F.col("SOURCE_PERIOD")
+            value = f"try_cast({value} AS INT)"
+        typed.append(f"{value} AS {quote(c.name)}")
+    typed.append(quote("SOURCE_PERIOD"))
+    step = extract.selectExpr(*typed)
     out = []
     for name in spec.output_order:
-        expr = typed.get(name, F.lit(None))
-        out.append(expr.cast(spec.output_type(name)).alias(name))
-    return extract.select(out)
+        if name in spec.products:
+            left, right = spec.products[name]
+            expr = f"{_ranged(spec, left)} * {_ranged(spec, right)}"
+        elif name in spec.ranges or name in step.columns:
+            expr = _ranged(spec, name)
+        else:
+            expr = "NULL"
+        out.append(f"CAST({expr} AS {spec.output_type(name).upper()}) AS {quote(name)}")
+    return step.selectExpr(*out)
+
+
+def _ranged(spec: MappingSpec, name: str) -> str:
+    if name in spec.ranges:
+        lo, hi = spec.ranges[name]
+        return "(" + sql_null_outside(quote(name), lo, hi) + ")"
+    return quote(name)
 
 
 def harmonise_extracts(extracts: Sequence[DataFrame], spec: MappingSpec) -> DataFrame:
@@ -183,7 +204,7 @@ def mapping_lineage(extracts: Sequence[tuple[str, DataFrame]], spec: MappingSpec
         for c in spec.columns:
             present = present_candidates(df, c)
             if present:
-                aggs.append(F.count(first_present(df, present)).alias(f"s__{c.name}"))
+                aggs.append(F.count(F.expr(first_present(df, present))).alias(f"s__{c.name}"))
                 aggs.append(F.count(F.col(present[0])).alias(f"f__{c.name}"))
             else:
                 aggs.append(F.lit(0).cast("bigint").alias(f"s__{c.name}"))

@@ -93,7 +93,7 @@ def monthly_rates_from_raw(inputs: SurveyInputs) -> DataFrame:
     parts = [
         df.select(
             F.trunc(parse_packed_date("REFDTE"), "month").alias("month"),
-            employed_raw(F.col("ILODEFR")).alias("employed"),
+            employed_raw("ILODEFR").alias("employed"),
         )
         for _, df in inputs.extracts()
     ]
@@ -101,7 +101,8 @@ def monthly_rates_from_raw(inputs: SurveyInputs) -> DataFrame:
     return rates.rate_by(raw, ["month"], F.col("employed"))
 
 
-def employed_raw(status):
+def employed_raw(status: str):
+    """1 when the raw status code (trimmed, ``.0`` dropped) is an employed code, else 0."""
     return F.when(to_code(status).isin(list(presets.EMPLOYED_CODES)), F.lit(1)).otherwise(F.lit(0))
 
 

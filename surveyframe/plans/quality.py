@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe import presets
-from surveyframe.functions.columns import MISSING_TOKENS, parse_packed_date, to_number
+from surveyframe.functions.columns import MISSING_TOKENS, parse_packed_date, sql_to_number, to_number
 from surveyframe.operators import profile
 from surveyframe.operators.harmonise import first_present, mapping_lineage as lineage_of, present_candidates
 from surveyframe.operators.ordering import first_rows
@@ -69,8 +69,8 @@ def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     for period, df in inputs.extracts():
         aggs = []
         for c in numeric:
-            raw = first_present(df, present_candidates(df, c))
-            num = to_number(raw)
+            raw_sql = first_present(df, present_candidates(df, c))
+            raw, num = F.expr(raw_sql), F.expr(sql_to_number(raw_sql))
             aggs += [
                 F.count(raw).alias(f"p__{c.name}"),
                 F.count_if(raw.isNotNull() & num.isNull()).alias(f"f__{c.name}"),

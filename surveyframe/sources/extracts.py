@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from surveyframe import presets
-from surveyframe.functions.columns import MISSING_TOKENS, null_missing_token
+from surveyframe.functions.columns import MISSING_TOKENS, quote, sql_null_token
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ def upper_case_columns(df: DataFrame) -> DataFrame:
 def null_tokens(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Replace exact missing-value tokens with NULL in every text column."""
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    return df.select(
-        [null_missing_token(F.col(c), tokens).alias(c) if c in text else F.col(c) for c in df.columns]
+    return df.selectExpr(
+        *[f"{sql_null_token(quote(c), tokens)} AS {quote(c)}" if c in text else quote(c) for c in df.columns]
     )
 
 
