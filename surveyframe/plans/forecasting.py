@@ -93,9 +93,8 @@ def regional_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["forecast"]).select("REGION_CODE", "month", "forecast", "lower", "upper", "method")
 
 
-def national_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national monthly employment rate: choose among eight candidates and forecast 24 months."""
-    series = monthly_rates_from_raw(SurveyInputs.from_folder(spark, data_dir)).select("month", "rate")
+def national_forecast(series: DataFrame) -> DataFrame:
+    """Choose among the eight candidates on one national monthly series and forecast 24 months."""
     cands = candidate_table(series, [])
     chosen = fc.choose_forecaster(fc.leaderboard(cands, []), [], presets.MIN_FORECAST_SD)
     return fc.chosen_forecast(series, cands, chosen, [], presets.FORECAST_HORIZON).select(
@@ -103,20 +102,40 @@ def national_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = annual_rates(SurveyInputs.from_folder(spark, data_dir).core()).select("YEAR", "rate")
+def national_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national monthly employment rate: choose among eight candidates and forecast 24 months."""
+    series = monthly_rates_from_raw(SurveyInputs.from_folder(spark, data_dir)).select("month", "rate")
+    return national_forecast(series)
+
+
+def annual_table(core: DataFrame) -> DataFrame:
+    """Backtest and forecast rows of the automatically ordered ARIMA on the national annual rate."""
+    series = annual_rates(core).select("YEAR", "rate")
     return fc.auto_arima_backtest_and_forecast(
         series, [], "YEAR", "rate", presets.ANNUAL_TRAIN_END, presets.ANNUAL_HORIZON
     )
 
 
-def annual_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _annual(spark, data_dir).where(F.col("kind") == "backtest")
+def _annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return annual_table(SurveyInputs.from_folder(spark, data_dir).core())
+
+
+def backtest_rows(table: DataFrame) -> DataFrame:
+    """Backtest years with actual, forecast, absolute error, method and their mean absolute error."""
+    rows = table.where(F.col("kind") == "backtest")
     rows = rows.select("YEAR", "actual", "forecast", F.abs(F.col("actual") - F.col("forecast")).alias("abs_error"), "method")
     mae = rows.agg(F.avg("abs_error").alias("mae")).first()["mae"]
     return rows.select("*", F.lit(mae).cast("double").alias("mae"))
 
 
+def forecast_rows(table: DataFrame) -> DataFrame:
+    return table.where(F.col("kind") == "forecast").select("YEAR", "forecast", "lower", "upper", "method", "p", "d", "q")
+
+
+def annual_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest_rows(_annual(spark, data_dir))
+
+
 def annual_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the automatically ordered ARIMA on the national annual rate, trained through 2022."""
     return annual_backtest(spark, data_dir)
@@ -124,8 +143,4 @@ def annual_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """National annual employment rate for the three years after the last, with a 95% interval."""
-    return (
-        _annual(spark, data_dir)
-        .where(F.col("kind") == "forecast")
-        .select("YEAR", "forecast", "lower", "upper", "method", "p", "d", "q")
-    )
+    return forecast_rows(_annual(spark, data_dir))
