@@ -9,7 +9,16 @@ from surveyframe import presets
 from surveyframe.functions.columns import parse_packed_date, to_code
 from surveyframe.operators import rates, stats
 from surveyframe.operators.sampling import hashed_sample as sample_rows
-from surveyframe.plans.core import SurveyInputs, age_band, age_band_order, employed
+from surveyframe.plans.core import (
+    AGE_BAND_ORDER_SQL,
+    AGE_BAND_SQL,
+    CORE_CTE_SQL,
+    EMPLOYED_SQL,
+    SurveyInputs,
+    age_band,
+    age_band_order,
+    employed,
+)
 
 
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,3 +248,123 @@ def hashed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     core = _core(spark, data_dir).select("PERSON_ID", "YEAR", "SOURCE_PERIOD")
     out = sample_rows(core, presets.SEGMENT_SAMPLE, ["PERSON_ID", "YEAR"], seed=presets.SEED)
     return out.select("PERSON_ID", "YEAR", "SOURCE_PERIOD", "sample_key")
+
+
+# Reference SQL (DuckDB) of the queries above, over the raw tables.
+
+AGE_BAND_COUNTS_SQL = (
+    f"WITH {CORE_CTE_SQL} SELECT YEAR, {AGE_BAND_SQL} AS band, {AGE_BAND_ORDER_SQL} AS band_order, "
+    "COUNT(*) AS rows FROM core GROUP BY ALL"
+)
+
+ANNUAL_EMPLOYMENT_RATE_SQL = (
+    f"WITH {CORE_CTE_SQL} SELECT YEAR, COUNT(*) AS rows, 100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate "
+    "FROM core WHERE LABOUR_STATUS IS NOT NULL GROUP BY YEAR"
+)
+
+EMPLOYMENT_RATE_BY_REGION_YEAR_SQL = (
+    f"WITH {CORE_CTE_SQL}, cells AS (SELECT YEAR, REGION_CODE, COUNT(*) AS rows, "
+    f"100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate FROM core "
+    "WHERE LABOUR_STATUS IS NOT NULL AND REGION_CODE IS NOT NULL GROUP BY YEAR, REGION_CODE) "
+    "SELECT c.YEAR, c.REGION_CODE, coalesce(r.region_name, c.REGION_CODE) AS region_name, c.rows, c.rate "
+    "FROM cells c LEFT JOIN region_lookup r ON r.region_code = c.REGION_CODE"
+)
+
+REGIONAL_MONTHLY_RATES_SQL = (
+    f"WITH {CORE_CTE_SQL} SELECT REGION_CODE, CAST(date_trunc('month', REF_DATE) AS DATE) AS month, "
+    f"COUNT(*) AS rows, 100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate FROM core "
+    "WHERE REF_DATE IS NOT NULL AND REGION_CODE IS NOT NULL GROUP BY ALL"
+)
+
+MONTHLY_EMPLOYMENT_RATE_SQL = (
+    f"WITH {CORE_CTE_SQL} SELECT CAST(date_trunc('month', REF_DATE) AS DATE) AS month, COUNT(*) AS rows, "
+    "100.0 * SUM(CASE WHEN LABOUR_STATUS IN ('1', '4') THEN 1 ELSE 0 END) / COUNT(*) AS rate "
+    "FROM core WHERE REF_DATE IS NOT NULL GROUP BY ALL"
+)
+
+STATUS_SHARE_BY_YEAR_SQL = (
+    f"WITH {CORE_CTE_SQL}, labelled AS (SELECT YEAR, coalesce(l.label, 'Other') AS status_label FROM core "
+    "LEFT JOIN (SELECT DISTINCT code, label FROM code_labels WHERE variable = 'ILODEFR') l "
+    "ON l.code = core.LABOUR_STATUS WHERE LABOUR_STATUS IS NOT NULL), "
+    "counts AS (SELECT YEAR, status_label, COUNT(*) AS n FROM labelled GROUP BY ALL), "
+    "grid AS (SELECT y.YEAR, s.status_label FROM (SELECT DISTINCT YEAR FROM counts) y, "
+    "(SELECT DISTINCT status_label FROM counts) s), "
+    "filled AS (SELECT g.YEAR, g.status_label, coalesce(c.n, 0) AS count FROM grid g "
+    "LEFT JOIN counts c USING (YEAR, status_label)) "
+    "SELECT YEAR, status_label, CAST(count AS BIGINT) AS count, "
+    "100.0 * count / SUM(count) OVER (PARTITION BY YEAR) AS percent FROM filled"
+)
+
+TOP_OUTCOME_SHARE_BY_YEAR_SQL = (
+    f"WITH {CORE_CTE_SQL}, base AS (SELECT YEAR, OUTCOME_STATUS FROM core WHERE OUTCOME_STATUS IS NOT NULL), "
+    "top AS (SELECT OUTCOME_STATUS FROM base GROUP BY OUTCOME_STATUS ORDER BY COUNT(*) DESC, OUTCOME_STATUS LIMIT 5), "
+    "counts AS (SELECT YEAR, OUTCOME_STATUS, COUNT(*) AS count FROM base WHERE OUTCOME_STATUS IN "
+    "(SELECT OUTCOME_STATUS FROM top) GROUP BY ALL) "
+    "SELECT YEAR, OUTCOME_STATUS, count, 100.0 * count / SUM(count) OVER (PARTITION BY YEAR) AS percent FROM counts"
+)
+
+EMPLOYMENT_CLASS_BALANCE_SQL = (
+    f"WITH {CORE_CTE_SQL}, rows AS (SELECT {EMPLOYED_SQL} AS employed FROM core "
+    "WHERE AGE IS NOT NULL AND YEAR IS NOT NULL), classes AS (SELECT * FROM (VALUES (0), (1)) t(employed)) "
+    "SELECT c.employed, CAST(COUNT(r.employed) AS BIGINT) AS rows, "
+    "100.0 * COUNT(r.employed) / (SELECT COUNT(*) FROM rows) AS pct FROM classes c "
+    "LEFT JOIN rows r USING (employed) GROUP BY c.employed"
+)
+
+
+def _summary_sql(column: str) -> str:
+    return (
+        f"SELECT '{column}' AS variable, COUNT({column}) AS n, round_even(AVG({column}), 2) AS mean, "
+        f"round_even(CASE WHEN COUNT({column}) >= 2 THEN STDDEV_SAMP({column}) END, 2) AS sd, "
+        f"round_even(MIN({column}), 2) AS min, round_even(quantile_cont({column}, 0.25), 2) AS p25, "
+        f"round_even(quantile_cont({column}, 0.5), 2) AS p50, round_even(quantile_cont({column}, 0.75), 2) AS p75, "
+        f"round_even(MAX({column}), 2) AS max FROM core"
+    )
+
+
+NUMERIC_SUMMARY_SQL = f"WITH {CORE_CTE_SQL} " + " UNION ALL ".join(
+    _summary_sql(c) for c in presets.NUMERIC_SUMMARY_COLUMNS
+)
+
+PAY_TRIM_BOUNDS_SQL = (
+    f"WITH {CORE_CTE_SQL}, pay AS (SELECT GROSS_WEEKLY_PAY AS x FROM core WHERE GROSS_WEEKLY_PAY IS NOT NULL), "
+    "q AS (SELECT quantile_cont(x, 0.01) AS p01, quantile_cont(x, 0.99) AS p99, COUNT(*) AS total FROM pay) "
+    "SELECT 'upper' AS variant, CAST(NULL AS DOUBLE) AS lower, p99 AS upper, "
+    "(SELECT COUNT(*) FROM pay WHERE x <= p99) AS kept, total FROM q UNION ALL "
+    "SELECT 'positive_below', 0.0, p99, (SELECT COUNT(*) FROM pay WHERE x > 0 AND x < p99), total FROM q UNION ALL "
+    "SELECT 'central', p01, p99, (SELECT COUNT(*) FROM pay WHERE x >= p01 AND x <= p99), total FROM q"
+)
+
+HASHED_SAMPLE_SQL = (
+    f"WITH {CORE_CTE_SQL} SELECT PERSON_ID, YEAR, SOURCE_PERIOD, "
+    "md5('42:' || PERSON_ID || ':' || CAST(YEAR AS VARCHAR)) AS sample_key FROM core "
+    "ORDER BY sample_key, PERSON_ID, YEAR LIMIT 50000"
+)
+
+
+def _corr_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    corr = f"corr({y}, {x}) FILTER (WHERE {both})"
+    return (
+        f"SELECT '{x}' AS x, '{y}' AS y, COUNT(*) FILTER (WHERE {both}) AS pair_rows, "
+        f"CASE WHEN COUNT(*) FILTER (WHERE {both}) >= 2 AND VAR_POP({x}) FILTER (WHERE {both}) > 0 "
+        f"AND VAR_POP({y}) FILTER (WHERE {both}) > 0 THEN "
+        + ("1.0" if x == y else corr)
+        + " END AS corr FROM core"
+    )
+
+
+PAY_CORRELATION_MATRIX_SQL = f"WITH {CORE_CTE_SQL} " + " UNION ALL ".join(
+    _corr_sql(x, y) for x in presets.CORRELATION_COLUMNS for y in presets.CORRELATION_COLUMNS
+)
+
+AGE_HISTOGRAM_SQL = (
+    f"WITH {CORE_CTE_SQL}, v AS (SELECT AGE AS x FROM core WHERE AGE IS NOT NULL), "
+    "s AS (SELECT MIN(x) AS lo, MAX(x) AS hi, AVG(x) AS mean_age FROM v), "
+    "b AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE LEAST(CAST(FLOOR((v.x - s.lo) / ((s.hi - s.lo) / 40)) AS INTEGER) + 1, 40) END AS bin "
+    "FROM v, s), c AS (SELECT bin, COUNT(*) AS rows FROM b GROUP BY bin) "
+    "SELECT g.bin, s.lo + (g.bin - 1) * ((s.hi - s.lo) / 40) AS lo, "
+    "CASE WHEN g.bin = 40 THEN s.hi ELSE s.lo + g.bin * ((s.hi - s.lo) / 40) END AS hi, "
+    "CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, s.mean_age "
+    "FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 41)) g CROSS JOIN s LEFT JOIN c USING (bin)"
+)
