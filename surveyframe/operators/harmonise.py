@@ -85,10 +85,10 @@ def mapping_spec(variable_map: DataFrame, **options) -> MappingSpec:
             F.col("value_kind"),
             F.col("protected").cast("boolean").alias("protected"),
         )
-        .distinct()
         .limit(MAX_MAPPING_ROWS + 1)
         .collect()
     )
+    rows = list({tuple(r): r for r in rows}.values())  # repeated rows are copies
     if len(rows) > MAX_MAPPING_ROWS:
         raise ValueError("variable_map is too large to be a mapping spec")
     by_name: dict[str, list] = {}

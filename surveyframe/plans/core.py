@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +15,34 @@ from surveyframe.sources.extracts import SurveyTables, read_extract, read_table
 
 @dataclass
 class SurveyInputs:
-    """Lazily read raw extracts (upper-cased, tokens nulled, labelled) and the mapping."""
+    """Lazily read raw extracts (upper-cased, tokens nulled, labelled) and the mapping.
+
+    The labelled extracts and the mapping spec are built once per instance and
+    reused by every query built from it.
+    """
 
     spark: SparkSession
     tables: SurveyTables
+    _extracts: list[tuple[str, DataFrame]] | None = field(default=None, repr=False)
+    _spec: MappingSpec | None = field(default=None, repr=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> SurveyInputs:
         return cls(spark, SurveyTables.in_folder(folder))
 
     def extracts(self) -> list[tuple[str, DataFrame]]:
-        return [(period, read_extract(self.spark, path, period)) for period, path in self.tables.extracts()]
+        if self._extracts is None:
+            self._extracts = [(period, read_extract(self.spark, path, period)) for period, path in self.tables.extracts()]
+        return self._extracts
 
     def raw(self, which: str) -> DataFrame:
         """One raw extract as delivered (original header case), ``'a'`` or ``'b'``."""
         return read_table(self.spark, self.tables.extract_a if which == "a" else self.tables.extract_b)
 
     def spec(self) -> MappingSpec:
-        return mapping_spec(read_table(self.spark, self.tables.variable_map))
+        if self._spec is None:
+            self._spec = mapping_spec(read_table(self.spark, self.tables.variable_map))
+        return self._spec
 
     def core(self) -> DataFrame:
         """The harmonised core table, one row per raw record (lazy)."""

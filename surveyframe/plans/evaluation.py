@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from surveyframe import presets
 from surveyframe.operators import evaluate, stats
 from surveyframe.operators.sampling import hashed_sample
-from surveyframe.plans.core import SurveyInputs, age_band, age_band_order, employed
+from surveyframe.plans.core import (
+    AGE_BAND_ORDER_SQL,
+    AGE_BAND_SQL,
+    CORE_CTE_SQL,
+    EMPLOYED_SQL,
+    SurveyInputs,
+    age_band,
+    age_band_order,
+    employed,
+)
 
 SCORE_TRAIN_END = 2022
 SCORE_TEST_START = 2023
@@ -180,3 +189,104 @@ def pay_residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "PERSON_ID", "YEAR", "actual", F.col("band_prediction").alias("prediction")
     )
     return residual_sample(scored, presets.RESIDUAL_SAMPLE)
+
+
+# Reference SQL (DuckDB) of the baseline queries, over the raw tables.
+
+BASELINE_SCORES_CTE_SQL = (
+    f"{CORE_CTE_SQL}, scored_rows AS (SELECT PERSON_ID, YEAR, {AGE_BAND_SQL} AS band, "
+    f"coalesce({AGE_BAND_ORDER_SQL}, 0) AS band_key, {EMPLOYED_SQL} AS label FROM core "
+    "WHERE AGE IS NOT NULL AND YEAR IS NOT NULL), "
+    "band_fit AS (SELECT band_key, AVG(label) AS m FROM scored_rows WHERE YEAR <= 2022 GROUP BY band_key), "
+    "scores AS (SELECT r.PERSON_ID, r.YEAR, r.band, CAST(r.label AS INTEGER) AS label, "
+    "coalesce(f.m, (SELECT AVG(label) FROM scored_rows WHERE YEAR <= 2022)) AS probability, "
+    "CAST(CASE WHEN coalesce(f.m, (SELECT AVG(label) FROM scored_rows WHERE YEAR <= 2022)) >= 0.5 THEN 1 ELSE 0 END AS INTEGER) "
+    "AS prediction, r.YEAR >= 2023 AS is_test FROM scored_rows r LEFT JOIN band_fit f USING (band_key)), "
+    "test AS (SELECT * FROM scores WHERE is_test)"
+)
+
+BASELINE_EMPLOYMENT_SCORES_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL} SELECT PERSON_ID, YEAR, band, label, probability, prediction, is_test FROM scores"
+)
+
+BASELINE_CONFUSION_MATRIX_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL}, classes AS (SELECT label AS c FROM test UNION SELECT prediction FROM test), "
+    "counts AS (SELECT label, prediction, COUNT(*) AS n FROM test GROUP BY ALL) "
+    "SELECT a.c AS label, b.c AS prediction, CAST(coalesce(n, 0) AS BIGINT) AS rows "
+    "FROM classes a CROSS JOIN classes b LEFT JOIN counts ON counts.label = a.c AND counts.prediction = b.c"
+)
+
+_PER_CLASS_SQL = (
+    "classes AS (SELECT label AS c FROM test UNION SELECT prediction FROM test), "
+    "per AS (SELECT c, COUNT(*) FILTER (WHERE label = c AND prediction = c) AS tp, "
+    "COUNT(*) FILTER (WHERE label <> c AND prediction = c) AS fp, "
+    "COUNT(*) FILTER (WHERE label = c AND prediction <> c) AS fn, "
+    "COUNT(*) FILTER (WHERE label = c) AS support FROM classes, test GROUP BY c), "
+    "scored AS (SELECT c, support, "
+    "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision, "
+    "CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall, "
+    "CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1 FROM per)"
+)
+
+BASELINE_CLASSIFICATION_METRICS_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL}, {_PER_CLASS_SQL} "
+    "SELECT (SELECT COUNT(*) FROM test) AS rows, "
+    "(SELECT AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) FROM test) AS accuracy, "
+    "coalesce((SELECT f1 FROM scored WHERE c = 1), 0.0) AS f1_positive, "
+    "(SELECT AVG(f1) FROM scored) AS macro_f1"
+)
+
+BASELINE_CLASS_REPORT_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL}, {_PER_CLASS_SQL} "
+    "SELECT CAST(c AS VARCHAR) AS class, precision, recall, f1, support FROM scored UNION ALL "
+    "SELECT 'macro avg', AVG(precision), AVG(recall), AVG(f1), SUM(support) FROM scored UNION ALL "
+    "SELECT 'weighted avg', SUM(precision * support) / SUM(support), SUM(recall * support) / SUM(support), "
+    "SUM(f1 * support) / SUM(support), SUM(support) FROM scored"
+)
+
+BASELINE_ROC_AUC_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL}, by_score AS (SELECT probability AS t, "
+    "COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label <> 1) AS neg FROM test GROUP BY 1), "
+    "cum AS (SELECT *, SUM(pos) OVER (ORDER BY t DESC) AS cp FROM by_score), "
+    "tot AS (SELECT SUM(pos) AS p, SUM(neg) AS n FROM by_score) "
+    "SELECT (SELECT COUNT(*) FROM test) AS rows, "
+    "CASE WHEN (SELECT p FROM tot) > 0 AND (SELECT n FROM tot) > 0 THEN "
+    "SUM(neg * (2 * cp - pos)) / (2.0 * (SELECT p FROM tot) * (SELECT n FROM tot)) END AS auc FROM cum"
+)
+
+BASELINE_ROC_CURVE_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL}, by_score AS (SELECT probability AS t, "
+    "COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label <> 1) AS neg FROM test GROUP BY 1), "
+    "tot AS (SELECT SUM(pos) AS p, SUM(neg) AS n FROM by_score), "
+    "cum AS (SELECT t, SUM(pos) OVER (ORDER BY t DESC) AS cp, SUM(neg) OVER (ORDER BY t DESC) AS cn, "
+    "CAST(ROW_NUMBER() OVER (ORDER BY t DESC) AS INTEGER) AS step FROM by_score) "
+    "SELECT 0 AS step, CAST(NULL AS DOUBLE) AS threshold, CASE WHEN n > 0 THEN 0.0 END AS fpr, "
+    "CASE WHEN p > 0 THEN 0.0 END AS tpr FROM tot UNION ALL "
+    "SELECT step, t, CASE WHEN n > 0 THEN cn / n END, CASE WHEN p > 0 THEN cp / p END FROM cum, tot"
+)
+
+CALIBRATION_BY_YEAR_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL} SELECT YEAR, COUNT(*) AS rows, 100.0 * AVG(label) AS actual_rate, "
+    "100.0 * AVG(probability) AS predicted_rate, 100.0 * AVG(probability) - 100.0 * AVG(label) AS gap "
+    "FROM scores GROUP BY YEAR"
+)
+
+ERROR_RATE_BY_YEAR_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL} SELECT YEAR, COUNT(*) AS rows, "
+    "100.0 * AVG(CASE WHEN label <> prediction THEN 1 ELSE 0 END) AS error_pct FROM scores GROUP BY YEAR"
+)
+
+BASELINE_PAY_METRICS_SQL = (
+    f"WITH {CORE_CTE_SQL}, pay AS (SELECT * FROM core WHERE GROSS_WEEKLY_PAY IS NOT NULL), "
+    "bounds AS (SELECT quantile_cont(GROSS_WEEKLY_PAY, 0.01) AS lo, quantile_cont(GROSS_WEEKLY_PAY, 0.99) AS hi FROM pay), "
+    f"kept AS (SELECT YEAR, GROSS_WEEKLY_PAY AS y, coalesce({AGE_BAND_ORDER_SQL}, 0) AS band_key FROM pay, bounds "
+    "WHERE GROSS_WEEKLY_PAY >= lo AND GROSS_WEEKLY_PAY <= hi), "
+    "fit AS (SELECT band_key, AVG(y) AS m FROM kept WHERE YEAR <= 2023 GROUP BY band_key), "
+    "overall AS (SELECT AVG(y) AS m FROM kept WHERE YEAR <= 2023), "
+    "test AS (SELECT k.y, o.m AS mean_pred, coalesce(f.m, o.m) AS band_pred FROM kept k "
+    "LEFT JOIN fit f USING (band_key) CROSS JOIN overall o WHERE k.YEAR = 2024), "
+    "long AS (SELECT 'mean' AS model, y, mean_pred AS p FROM test UNION ALL SELECT 'band_mean', y, band_pred FROM test) "
+    "SELECT model, COUNT(*) AS test_rows, AVG(ABS(p - y)) AS mae, SQRT(AVG((p - y) * (p - y))) AS rmse, "
+    "CASE WHEN VAR_POP(y) * COUNT(*) > 0 THEN 1 - SUM((p - y) * (p - y)) / (VAR_POP(y) * COUNT(*)) END AS r2 "
+    "FROM long GROUP BY model"
+)

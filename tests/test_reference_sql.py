@@ -29,6 +29,18 @@ CASES = {
     "hashed_sample": (descriptive.hashed_sample, descriptive.HASHED_SAMPLE_SQL),
     "pay_correlation_matrix": (descriptive.pay_correlation_matrix, descriptive.PAY_CORRELATION_MATRIX_SQL),
     "age_histogram": (descriptive.age_histogram, descriptive.AGE_HISTOGRAM_SQL),
+    "baseline_employment_scores": (evaluation.baseline_employment_scores, evaluation.BASELINE_EMPLOYMENT_SCORES_SQL),
+    "baseline_confusion_matrix": (evaluation.baseline_confusion_matrix, evaluation.BASELINE_CONFUSION_MATRIX_SQL),
+    "baseline_classification_metrics": (
+        evaluation.baseline_classification_metrics,
+        evaluation.BASELINE_CLASSIFICATION_METRICS_SQL,
+    ),
+    "baseline_class_report": (evaluation.baseline_class_report, evaluation.BASELINE_CLASS_REPORT_SQL),
+    "baseline_roc_auc": (evaluation.baseline_roc_auc, evaluation.BASELINE_ROC_AUC_SQL),
+    "baseline_roc_curve": (evaluation.baseline_roc_curve, evaluation.BASELINE_ROC_CURVE_SQL),
+    "calibration_by_year": (evaluation.calibration_by_year, evaluation.CALIBRATION_BY_YEAR_SQL),
+    "error_rate_by_year": (evaluation.error_rate_by_year, evaluation.ERROR_RATE_BY_YEAR_SQL),
+    "baseline_pay_metrics": (evaluation.baseline_pay_metrics, evaluation.BASELINE_PAY_METRICS_SQL),
 }
 
 
