@@ -80,17 +80,17 @@ def age_band_order(age: str = "AGE"):
 _TOKENS_SQL = "('NA', 'N/A', 'NULL', 'NaN', '')"
 
 
-def _raw_sql(column: str) -> str:
+def raw_text_sql(column: str) -> str:
     v = f"CAST({column} AS VARCHAR)"
     return f"(CASE WHEN {v} IN {_TOKENS_SQL} THEN NULL ELSE {v} END)"
 
 
 def _first_sql(columns: list[str]) -> str:
-    parts = [_raw_sql(c) for c in columns]
+    parts = [raw_text_sql(c) for c in columns]
     return parts[0] if len(parts) == 1 else "coalesce(" + ", ".join(parts) + ")"
 
 
-def _number_sql(x: str) -> str:
+def number_sql(x: str) -> str:
     t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
@@ -98,12 +98,12 @@ def _number_sql(x: str) -> str:
     )
 
 
-def _code_sql(x: str) -> str:
+def code_sql(x: str) -> str:
     t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
     return f"regexp_replace({t}, '^([+-]?[0-9]+)[.]0$', '\\1')"
 
 
-def _date_sql(x: str) -> str:
+def packed_date_sql(x: str) -> str:
     t = f"regexp_replace({x}, '[.]0$', '')"
     p = f"(CASE WHEN length({t}) < 8 THEN lpad({t}, 8, '0') ELSE {t} END)"
     return f"(CASE WHEN regexp_full_match({p}, '[0-9]{{8}}') THEN CAST(try_strptime({p}, '%d%m%Y') AS DATE) END)"
@@ -144,13 +144,13 @@ def _extract_sql(table: str, period: str, absent: set[str]) -> str:
         present = [s for s in sources if s not in absent]
         raw = _first_sql(present) if present else "CAST(NULL AS VARCHAR)"
         if kind == "code":
-            expr = _code_sql(raw)
+            expr = code_sql(raw)
         elif kind == "date":
-            expr = _date_sql(raw)
+            expr = packed_date_sql(raw)
         elif kind == "year":
-            expr = f"TRY_CAST({_number_sql(raw)} AS INTEGER)"
+            expr = f"TRY_CAST({number_sql(raw)} AS INTEGER)"
         else:
-            expr = _number_sql(raw)
+            expr = number_sql(raw)
         cols.append(f"{expr} AS {name}")
     return f"SELECT {', '.join(cols)}, '{period}' AS SOURCE_PERIOD FROM {table}"
 

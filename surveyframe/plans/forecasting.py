@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surveyframe import presets
 from surveyframe.operators import forecast as fc
-from surveyframe.plans.core import SurveyInputs
+from surveyframe.plans.core import CORE_CTE_SQL, EMPLOYED_SQL, SurveyInputs
 from surveyframe.plans.descriptive import annual_rates, monthly_rates_from_raw, regional_monthly
 from surveyframe.sources.sinks import job_folder, write_table
 
@@ -144,3 +144,41 @@ def annual_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """National annual employment rate for the three years after the last, with a 95% interval."""
     return forecast_rows(_annual(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the calendar and persistence queries, over the raw tables.
+
+_SERIES_SQL = (
+    f"{CORE_CTE_SQL}, series AS (SELECT REGION_CODE, CAST(date_trunc('month', REF_DATE) AS DATE) AS month, "
+    f"100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate FROM core "
+    "WHERE REF_DATE IS NOT NULL AND REGION_CODE IS NOT NULL GROUP BY ALL), "
+    "calendar AS (SELECT REGION_CODE, CAST(s AS INTEGER) AS step, "
+    "CAST(MAX(month) + to_months(CAST(s AS INTEGER)) AS DATE) AS month, arg_max(rate, month) AS last_rate "
+    "FROM series, generate_series(1, 24) t(s) GROUP BY REGION_CODE, s)"
+)
+
+FORECAST_CALENDAR_SQL = f"WITH {_SERIES_SQL} SELECT REGION_CODE, step, month FROM calendar"
+
+PERSISTENCE_FORECAST_SQL = (
+    f"WITH {_SERIES_SQL} SELECT REGION_CODE, month, last_rate AS forecast, last_rate AS lower, "
+    "last_rate AS upper, 'persistence' AS method FROM calendar"
+)
+
+PERSISTENCE_BACKTEST_MAE_SQL = (
+    f"WITH {_SERIES_SQL}, origin AS (SELECT REGION_CODE, arg_max(rate, month) AS o FROM series "
+    "WHERE month <= DATE '2023-12-01' GROUP BY REGION_CODE), "
+    "held AS (SELECT REGION_CODE, rate FROM series WHERE year(month) = 2024) "
+    "SELECT k.REGION_CODE, CAST(COUNT(h.rate) AS INTEGER) AS test_months, AVG(ABS(h.rate - o.o)) AS mae "
+    "FROM (SELECT DISTINCT REGION_CODE FROM series) k LEFT JOIN held h USING (REGION_CODE) "
+    "LEFT JOIN origin o USING (REGION_CODE) GROUP BY k.REGION_CODE"
+)
+
+GAP_FILLED_REGION_SERIES_SQL = (
+    f"WITH {_SERIES_SQL}, spans AS (SELECT REGION_CODE, MIN(month) AS lo, MAX(month) AS hi FROM series GROUP BY 1), "
+    "months AS (SELECT REGION_CODE, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), "
+    "INTERVAL 1 MONTH)) AS DATE) AS month FROM spans) "
+    "SELECT m.REGION_CODE, m.month, s.rate IS NOT NULL AS observed, "
+    "last_value(s.rate IGNORE NULLS) OVER (PARTITION BY m.REGION_CODE ORDER BY m.month "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rate "
+    "FROM months m LEFT JOIN series s USING (REGION_CODE, month)"
+)

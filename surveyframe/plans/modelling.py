@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from surveyframe import presets
 from surveyframe.operators import evaluate, models
 from surveyframe.operators.features import FeatureSpec, fit_features
-from surveyframe.plans.core import SurveyInputs, employed
+from surveyframe.plans.core import CORE_CTE_SQL, SurveyInputs, employed
 from surveyframe.plans.evaluation import pay_rows, residual_sample
 from surveyframe.sources.sinks import job_folder, write_table
 
@@ -367,3 +367,73 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     split = pay_split(core, presets.PAY_PRESET)
     scored = {label: pay_predictions(split, presets.PAY_PRESET, kind)[0] for label, kind in (("Ridge", "ridge"), ("Random Forest", "forest"))}
     return comparison(spark, backtest["mae"] if backtest else None, scored)
+
+
+# Reference SQL (DuckDB) of the split and preparation queries, over the raw tables.
+
+_OUTCOME_ROWS_SQL = f"{CORE_CTE_SQL}, outcome AS (SELECT * FROM core WHERE OUTCOME_STATUS IS NOT NULL)"
+
+TIME_SPLIT_COUNTS_SQL = (
+    f"WITH {_OUTCOME_ROWS_SQL}, rule AS (SELECT COUNT(*) FILTER (WHERE YEAR = 2024) >= 1 AS fixed, "
+    "CASE WHEN COUNT(*) FILTER (WHERE YEAR = 2024) >= 1 THEN 2023.0 ELSE quantile_cont(YEAR, 0.8) END AS cut "
+    "FROM outcome), parts AS (SELECT CASE WHEN YEAR <= cut THEN 'train' "
+    "WHEN (fixed AND YEAR = 2024) OR (NOT fixed AND YEAR > cut) THEN 'test' END AS part, YEAR, cut "
+    "FROM outcome, rule) "
+    "SELECT part, COUNT(*) AS rows, MIN(YEAR) AS min_year, MAX(YEAR) AS max_year, ANY_VALUE(cut) AS cut "
+    "FROM parts WHERE part IS NOT NULL GROUP BY part"
+)
+
+_TRAIN_SQL = f"{_OUTCOME_ROWS_SQL}, train AS (SELECT * FROM outcome WHERE YEAR <= 2023)"
+
+
+def _standardise_sql(column: str) -> str:
+    filled = f"coalesce({column}, (SELECT quantile_cont({column}, 0.5) FROM train))"
+    return (
+        f"SELECT '{column}' AS feature, COUNT(*) AS rows, AVG({filled}) AS mean, STDDEV_POP({filled}) AS sd, "
+        f"STDDEV_POP({filled}) = 0 AS constant FROM train"
+    )
+
+
+STANDARDISATION_PARAMETERS_SQL = f"WITH {_TRAIN_SQL} " + " UNION ALL ".join(
+    _standardise_sql(c) for c in presets.OUTCOME_PRESET.numeric
+)
+
+
+def _median_text_sql(column: str) -> str:
+    m = f"quantile_cont({column}, 0.5)"
+    return (
+        f"SELECT '{column}' AS feature, 'median' AS kind, CASE WHEN {m} = floor({m}) "
+        f"THEN CAST(CAST({m} AS BIGINT) AS VARCHAR) ELSE CAST({m} AS VARCHAR) END AS fill FROM train"
+    )
+
+
+def _mode_sql(column: str) -> str:
+    return (
+        f"SELECT '{column}' AS feature, 'mode' AS kind, (SELECT {column} FROM train WHERE {column} IS NOT NULL "
+        f"GROUP BY {column} ORDER BY COUNT(*) DESC, {column} LIMIT 1) AS fill"
+    )
+
+
+TRAINING_FILL_VALUES_SQL = f"WITH {_TRAIN_SQL} " + " UNION ALL ".join(
+    [_median_text_sql(c) for c in presets.OUTCOME_PRESET.numeric]
+    + [_mode_sql(c) for c in presets.OUTCOME_PRESET.categorical]
+)
+
+
+def _vocabulary_sql(column: str) -> str:
+    mode = (
+        f"(SELECT {column} FROM train WHERE {column} IS NOT NULL GROUP BY {column} "
+        f"ORDER BY COUNT(*) DESC, {column} LIMIT 1)"
+    )
+    return (
+        f"SELECT '{column}' AS feature, value, '{column}_' || value AS indicator, "
+        "CAST(ROW_NUMBER() OVER (ORDER BY value) - 1 AS INTEGER) AS slot, train_rows, "
+        f"(SELECT COUNT(*) FROM outcome WHERE YEAR = 2024 AND coalesce({column}, {mode}) NOT IN "
+        f"(SELECT DISTINCT coalesce({column}, {mode}) FROM train)) AS unseen_test_rows "
+        f"FROM (SELECT coalesce({column}, {mode}) AS value, COUNT(*) AS train_rows FROM train GROUP BY 1)"
+    )
+
+
+ONE_HOT_VOCABULARY_SQL = f"WITH {_TRAIN_SQL} " + " UNION ALL ".join(
+    f"SELECT * FROM ({_vocabulary_sql(c)})" for c in presets.OUTCOME_PRESET.categorical
+)

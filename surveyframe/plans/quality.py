@@ -14,7 +14,7 @@ from surveyframe.functions.columns import MISSING_TOKENS, parse_packed_date, sql
 from surveyframe.operators import profile
 from surveyframe.operators.harmonise import first_present, mapping_lineage as lineage_of, present_candidates
 from surveyframe.operators.ordering import first_rows
-from surveyframe.plans.core import SurveyInputs
+from surveyframe.plans.core import CORE_CTE_SQL, SurveyInputs, number_sql, packed_date_sql, raw_text_sql
 from surveyframe.sources.extracts import stack_extracts, upper_case_columns
 from surveyframe.sources.sinks import job_folder, write_preview, write_table
 
@@ -273,3 +273,74 @@ def prepare_core(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "prepare_core", data_dir)
     paths = prepare_job(spark, data_dir, out)
     return spark.read.parquet(paths["core"]).select(*inputs.spec().output_order)
+
+
+# Reference SQL (DuckDB) of the audits above, over the raw tables.
+
+
+def _missing_sql(column: str) -> str:
+    return f"SELECT '{column}' AS variable, 100.0 * COUNT(*) FILTER (WHERE {column} IS NULL) / COUNT(*) AS pct FROM core"
+
+
+_CORE_MISSING_SQL = (
+    f"{CORE_CTE_SQL}, missing AS (" + " UNION ALL ".join(_missing_sql(c) for c in presets.CORE_COLUMNS) + ")"
+)
+
+COLUMN_MISSINGNESS_SQL = (
+    f"WITH {_CORE_MISSING_SQL} SELECT variable, round_even(pct, 2) AS missing_pct, "
+    "CAST(ROW_NUMBER() OVER (ORDER BY pct DESC, variable) AS INTEGER) AS rank FROM missing"
+)
+
+VARIABLE_SELECTION_SQL = (
+    f"WITH {_CORE_MISSING_SQL}, protected AS (SELECT DISTINCT canonical FROM variable_map WHERE protected) "
+    "SELECT variable, round_even(pct, 2) AS missing_pct, "
+    "CASE WHEN variable = 'SOURCE_PERIOD' OR variable IN (SELECT canonical FROM protected) OR pct <= 85 "
+    "THEN 'keep' ELSE 'exclude' END AS decision, "
+    "CASE WHEN variable = 'SOURCE_PERIOD' THEN 'provenance' "
+    "WHEN variable IN (SELECT canonical FROM protected) THEN 'protected' "
+    "WHEN pct <= 85 THEN 'missing <= 85%' ELSE 'missing > 85%' END AS reason FROM missing"
+)
+
+
+def _coverage_sql(column: str) -> str:
+    m = f"round_even(100.0 * COUNT(*) FILTER (WHERE {column} IS NULL) / COUNT(*), 2)"
+    return (
+        f"SELECT '{column}' AS variable, COUNT({column}) AS non_missing, {m} AS missing_pct, "
+        f"100.0 - {m} AS coverage_pct FROM core"
+    )
+
+
+COLUMN_COVERAGE_SQL = f"WITH {CORE_CTE_SQL} " + " UNION ALL ".join(
+    _coverage_sql(c) for c in presets.COVERAGE_COLUMNS
+)
+
+
+def _values_sql(column: str) -> str:
+    return (
+        f"SELECT '{column}' AS variable, {column} AS value, COUNT(*) AS rows FROM core "
+        f"WHERE {column} IS NOT NULL GROUP BY {column}"
+    )
+
+
+CODE_VALUE_COUNTS_SQL = (
+    f"WITH {CORE_CTE_SQL}, counts AS (" + " UNION ALL ".join(_values_sql(c) for c in presets.CODE_COLUMNS) + ") "
+    "SELECT variable, value, rows, 100.0 * rows / SUM(rows) OVER (PARTITION BY variable) AS pct, "
+    "CAST(ROW_NUMBER() OVER (PARTITION BY variable ORDER BY rows DESC, value) AS INTEGER) AS rank FROM counts"
+)
+
+
+def _dates_sql(table: str) -> str:
+    raw = raw_text_sql("REFDTE")
+    return (
+        f"SELECT TRY_CAST({number_sql(raw_text_sql('FILEYEAR'))} AS INTEGER) AS file_year, {raw} AS raw, "
+        f"{packed_date_sql(raw)} AS date FROM {table}"
+    )
+
+
+REFERENCE_DATES_SQL = (
+    f"WITH dates AS ({_dates_sql('survey_extract_a')} UNION ALL {_dates_sql('survey_extract_b')}), "
+    "labelled AS (SELECT *, CASE WHEN raw IS NULL THEN 'missing' WHEN date IS NULL THEN 'invalid' "
+    "ELSE 'parsed' END AS outcome FROM dates) "
+    "SELECT file_year, outcome, COUNT(*) AS rows, MIN(date) AS min_date, MAX(date) AS max_date, "
+    "COUNT(*) FILTER (WHERE year(date) < file_year) AS late_rows FROM labelled GROUP BY file_year, outcome"
+)

@@ -41,6 +41,19 @@ CASES = {
     "calibration_by_year": (evaluation.calibration_by_year, evaluation.CALIBRATION_BY_YEAR_SQL),
     "error_rate_by_year": (evaluation.error_rate_by_year, evaluation.ERROR_RATE_BY_YEAR_SQL),
     "baseline_pay_metrics": (evaluation.baseline_pay_metrics, evaluation.BASELINE_PAY_METRICS_SQL),
+    "column_missingness": (quality.column_missingness, quality.COLUMN_MISSINGNESS_SQL),
+    "variable_selection": (quality.variable_selection, quality.VARIABLE_SELECTION_SQL),
+    "column_coverage": (quality.column_coverage, quality.COLUMN_COVERAGE_SQL),
+    "code_value_counts": (quality.code_value_counts, quality.CODE_VALUE_COUNTS_SQL),
+    "reference_dates": (quality.reference_dates, quality.REFERENCE_DATES_SQL),
+    "forecast_calendar": (forecasting.forecast_calendar, forecasting.FORECAST_CALENDAR_SQL),
+    "persistence_forecast": (forecasting.persistence_forecast, forecasting.PERSISTENCE_FORECAST_SQL),
+    "persistence_backtest_mae": (forecasting.persistence_backtest_mae, forecasting.PERSISTENCE_BACKTEST_MAE_SQL),
+    "gap_filled_region_series": (forecasting.gap_filled_region_series, forecasting.GAP_FILLED_REGION_SERIES_SQL),
+    "time_split_counts": (modelling.time_split_counts, modelling.TIME_SPLIT_COUNTS_SQL),
+    "standardisation_parameters": (modelling.standardisation_parameters, modelling.STANDARDISATION_PARAMETERS_SQL),
+    "training_fill_values": (modelling.training_fill_values, modelling.TRAINING_FILL_VALUES_SQL),
+    "one_hot_vocabulary": (modelling.one_hot_vocabulary, modelling.ONE_HOT_VOCABULARY_SQL),
 }
 
 
