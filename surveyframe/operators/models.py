@@ -79,9 +79,19 @@ class FittedModel:
     train_rows: int
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    A capped sample comes out of a top-k in a single partition; every pass of
+    an iterative fit over it would then run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _training_input(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only the model's columns, persisted (memory, spilling to disk) for the fitting passes."""
-    return train.select(*dict.fromkeys(columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Only the model's columns, spread over the cores and persisted (memory, spilling to disk)."""
+    return spread(train.select(*dict.fromkeys(columns))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _label_indexer(train: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
