@@ -146,13 +146,19 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_rows(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Rows equal in every column to an earlier row (NULL equals NULL), per group.
 
-    Grouping on every column compares NULLs as equal, unlike a multi-column
-    ``count_distinct``; the shuffle is keyed by the whole row, so it spreads
-    evenly unless rows themselves repeat.
+    Two phases keep the big shuffle narrow: rows are first counted by a 64-bit
+    hash of the whole row (an 8-byte key per row, combined map-side), and only
+    rows whose hash repeats are compared column by column. Grouping on every
+    column treats NULLs as equal, unlike a multi-column ``count_distinct``.
+    Groups without repeated rows give no row.
     """
+    g = list(group)
     cols = list(df.columns)
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*group).agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = hashed.groupBy(*g, "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*g, "_h")
+    candidates = hashed.join(repeated, [*g, "_h"], "left_semi").drop("_h")
+    counts = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*g).agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
 
 
 def date_profile(values: DataFrame, parsed: dict[str, Column]) -> DataFrame:

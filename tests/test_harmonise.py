@@ -64,3 +64,12 @@ def test_stack_fills_absent_columns(spark):
     assert stacked.columns[-1] == "SOURCE_PERIOD"
     assert stacked.where("GOR9DCENSUS2021 IS NOT NULL").count() == 1
     assert stacked.count() == 5
+
+
+def test_duplicate_rows_treat_nulls_as_equal(spark):
+    from surveyframe.operators.profile import duplicate_rows
+
+    rows = [("p", 1, None), ("p", 1, None), ("p", 1, None), ("p", 2, "x"), ("q", 2, "x"), ("q", 2, "x"), ("q", None, None)]
+    df = spark.createDataFrame(rows, "g string, a int, b string")
+    got = {r["g"]: r["duplicate_rows"] for r in duplicate_rows(df, ["g"]).collect()}
+    assert got == {"p": 2, "q": 1}
