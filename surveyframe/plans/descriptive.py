@@ -368,3 +368,62 @@ AGE_HISTOGRAM_SQL = (
     "CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, s.mean_age "
     "FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 41)) g CROSS JOIN s LEFT JOIN c USING (bin)"
 )
+
+REGION_YEAR_RATE_PIVOT_SQL = (
+    f"WITH {CORE_CTE_SQL}, cells AS (SELECT YEAR, coalesce(r.region_name, c.REGION_CODE) AS region_name, "
+    f"COUNT(*) AS rows, SUM({EMPLOYED_SQL}) AS employed FROM core c "
+    "LEFT JOIN region_lookup r ON r.region_code = c.REGION_CODE "
+    "WHERE c.LABOUR_STATUS IS NOT NULL AND c.REGION_CODE IS NOT NULL GROUP BY ALL) "
+    "SELECT region_name, "
+    + ", ".join(
+        f"100.0 * SUM(employed) FILTER (WHERE YEAR = {y}) / SUM(rows) FILTER (WHERE YEAR = {y}) AS y{y}"
+        for y in STUDY_YEARS
+    )
+    + " FROM cells GROUP BY region_name"
+)
+
+
+def _tail_sql(column: str) -> str:
+    return (
+        f"SELECT '{column}' AS variable, 100.0 * COUNT({column}) / COUNT(*) AS coverage_pct, AVG({column}) AS mean, "
+        f"quantile_cont({column}, 0.5) AS median, quantile_cont({column}, 0.95) AS p95, "
+        f"quantile_cont({column}, 0.99) AS p99, MAX({column}) AS max, "
+        f"ABS(quantile_cont({column}, 0.99) - MAX({column})) <= 1e-8 + 1e-5 * ABS(MAX({column})) AS top_coded FROM core"
+    )
+
+
+PAY_TAIL_DIAGNOSTICS_SQL = f"WITH {CORE_CTE_SQL} " + " UNION ALL ".join(_tail_sql(c) for c in presets.PAY_TAIL_COLUMNS)
+
+TRIMMED_PAY_HISTOGRAM_SQL = (
+    f"WITH {CORE_CTE_SQL}, pay AS (SELECT GROSS_WEEKLY_PAY AS x FROM core WHERE GROSS_WEEKLY_PAY IS NOT NULL), "
+    "v AS (SELECT x FROM pay WHERE x <= (SELECT quantile_cont(x, 0.99) FROM pay)), "
+    "s AS (SELECT MIN(x) AS lo, MAX(x) AS hi, quantile_cont(x, 0.5) AS median_pay FROM v), "
+    "b AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE LEAST(CAST(FLOOR((v.x - s.lo) / ((s.hi - s.lo) / 50)) AS INTEGER) + 1, 50) END AS bin "
+    "FROM v, s), c AS (SELECT bin, COUNT(*) AS rows FROM b GROUP BY bin) "
+    "SELECT g.bin, s.lo + (g.bin - 1) * ((s.hi - s.lo) / 50) AS lo, "
+    "CASE WHEN g.bin = 50 THEN s.hi ELSE s.lo + g.bin * ((s.hi - s.lo) / 50) END AS hi, "
+    "CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, s.median_pay "
+    "FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51)) g CROSS JOIN s LEFT JOIN c USING (bin)"
+)
+
+PAY_BOX_STATS_SQL = (
+    f"WITH {CORE_CTE_SQL}, pay AS (SELECT GROSS_WEEKLY_PAY AS x FROM core WHERE GROSS_WEEKLY_PAY IS NOT NULL), "
+    "v AS (SELECT x FROM pay WHERE x > 0 AND x < (SELECT quantile_cont(x, 0.99) FROM pay)), "
+    "q AS (SELECT COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, "
+    "quantile_cont(x, 0.75) AS q3 FROM v), "
+    "w AS (SELECT MIN(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low, "
+    "MAX(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high FROM v, q) "
+    "SELECT n, q1, median, q3, whisker_low, whisker_high, "
+    "(SELECT COUNT(*) FROM v WHERE x < whisker_low OR x > whisker_high) AS outliers FROM q, w"
+)
+
+AGE_DENSITY_CURVE_SQL = (
+    f"WITH {CORE_CTE_SQL}, v AS (SELECT AGE AS x FROM core WHERE AGE IS NOT NULL), "
+    "s AS (SELECT COUNT(*) AS n, STDDEV_SAMP(x) AS sd, MIN(x) AS lo, MAX(x) AS hi FROM v), "
+    "p AS (SELECT CAST(range AS INTEGER) AS point, s.lo + (range - 1) * (s.hi - s.lo) / 199 AS x, "
+    "s.sd * POWER(CAST(s.n AS DOUBLE), -0.2) AS h, s.n, s.sd, s.lo, s.hi FROM range(1, 201), s), "
+    "d AS (SELECT p.point, ANY_VALUE(p.x) AS x, ANY_VALUE(p.n) AS n, ANY_VALUE(p.hi - p.lo) AS span, "
+    "CASE WHEN ANY_VALUE(p.sd) > 0 THEN SUM(EXP(-0.5 * POWER((p.x - v.x) / p.h, 2))) "
+    "/ (ANY_VALUE(p.h) * SQRT(2 * PI()) * ANY_VALUE(p.n)) END AS density FROM p, v GROUP BY p.point) "
+    "SELECT point, x, density, density * n * span / 40 AS count_scale FROM d"
+)

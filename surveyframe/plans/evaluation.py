@@ -290,3 +290,10 @@ BASELINE_PAY_METRICS_SQL = (
     "CASE WHEN VAR_POP(y) * COUNT(*) > 0 THEN 1 - SUM((p - y) * (p - y)) / (VAR_POP(y) * COUNT(*)) END AS r2 "
     "FROM long GROUP BY model"
 )
+
+CALIBRATION_BY_AGE_BAND_SQL = (
+    f"WITH {BASELINE_SCORES_CTE_SQL} SELECT band, CAST(CASE band "
+    + " ".join(f"WHEN '{label}' THEN {i}" for i, label in enumerate(presets.AGE_LABELS, start=1))
+    + " END AS INTEGER) AS band_order, COUNT(*) AS rows, 100.0 * AVG(label) AS actual_rate, "
+    "100.0 * AVG(probability) AS predicted_rate FROM scores WHERE band IS NOT NULL GROUP BY band"
+)

@@ -344,3 +344,39 @@ REFERENCE_DATES_SQL = (
     "SELECT file_year, outcome, COUNT(*) AS rows, MIN(date) AS min_date, MAX(date) AS max_date, "
     "COUNT(*) FILTER (WHERE year(date) < file_year) AS late_rows FROM labelled GROUP BY file_year, outcome"
 )
+
+PREPARE_CORE_SQL = f"WITH {CORE_CTE_SQL} SELECT * FROM core"
+
+
+def _failures_sql(table: str, period: str, columns: dict[str, list[str]]) -> str:
+    parts = []
+    for canonical, present in columns.items():
+        raw = (
+            ("coalesce(" + ", ".join(raw_text_sql(c) for c in present) + ")" if len(present) > 1 else raw_text_sql(present[0]))
+            if present
+            else "CAST(NULL AS VARCHAR)"
+        )
+        num = number_sql(raw)
+        parts.append(
+            f"SELECT '{canonical}' AS canonical, '{period}' AS period, COUNT({raw}) AS present, "
+            f"COUNT(*) FILTER (WHERE {raw} IS NOT NULL AND {num} IS NULL) AS failed, "
+            f"COUNT(*) FILTER (WHERE {num} < 0) AS negative FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_NUMERIC_SOURCES = {
+    "YEAR": ["FILEYEAR"],
+    "WEIGHT": ["NPWT22C"],
+    "AGE": ["AGE"],
+    "GROSS_WEEKLY_PAY": ["GRSSWK"],
+    "HOURLY_RATE": ["HRRATE"],
+    "HOURPAY": ["HOURPAY"],
+    "HOURS_WORKED_WEEK": ["TOTHRS", "USUHR", "ACTHR", "SUMHRS", "TTUSHR"],
+}
+
+NUMERIC_PARSE_FAILURES_SQL = (
+    _failures_sql("survey_extract_a", presets.PERIOD_A, _NUMERIC_SOURCES)
+    + " UNION ALL "
+    + _failures_sql("survey_extract_b", presets.PERIOD_B, _NUMERIC_SOURCES)
+)

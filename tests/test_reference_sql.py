@@ -54,6 +54,14 @@ CASES = {
     "standardisation_parameters": (modelling.standardisation_parameters, modelling.STANDARDISATION_PARAMETERS_SQL),
     "training_fill_values": (modelling.training_fill_values, modelling.TRAINING_FILL_VALUES_SQL),
     "one_hot_vocabulary": (modelling.one_hot_vocabulary, modelling.ONE_HOT_VOCABULARY_SQL),
+    "region_year_rate_pivot": (descriptive.region_year_rate_pivot, descriptive.REGION_YEAR_RATE_PIVOT_SQL),
+    "pay_tail_diagnostics": (descriptive.pay_tail_diagnostics, descriptive.PAY_TAIL_DIAGNOSTICS_SQL),
+    "trimmed_pay_histogram": (descriptive.trimmed_pay_histogram, descriptive.TRIMMED_PAY_HISTOGRAM_SQL),
+    "pay_box_stats": (descriptive.pay_box_stats, descriptive.PAY_BOX_STATS_SQL),
+    "age_density_curve": (descriptive.age_density_curve, descriptive.AGE_DENSITY_CURVE_SQL),
+    "calibration_by_age_band": (evaluation.calibration_by_age_band, evaluation.CALIBRATION_BY_AGE_BAND_SQL),
+    "prepare_core": (quality.prepare_core, quality.PREPARE_CORE_SQL),
+    "numeric_parse_failures": (quality.numeric_parse_failures, quality.NUMERIC_PARSE_FAILURES_SQL),
 }
 
 
