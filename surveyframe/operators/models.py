@@ -133,7 +133,7 @@ def fit_classifier(
             regParam=1.0 / (c * n),
             elasticNetParam=0.0,
             standardization=False,
-            tol=1e-8,
+            tol=1e-6,
         )
     elif kind == "forest":
         est = RandomForestClassifier(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveyframe import presets
 from surveyframe.functions.columns import parse_packed_date, to_code
 from surveyframe.operators import rates, stats
+from surveyframe.operators.joins import small_side
 from surveyframe.operators.sampling import hashed_sample as sample_rows
 from surveyframe.plans.core import (
     AGE_BAND_ORDER_SQL,
@@ -78,7 +79,7 @@ def regional_rates(inputs: SurveyInputs, core: DataFrame) -> DataFrame:
     """Employment rate by year and region, named from the region lookup."""
     base = core.where(F.col("LABOUR_STATUS").isNotNull() & F.col("REGION_CODE").isNotNull())
     cells = rates.rate_by(base, ["YEAR", "REGION_CODE"], employed())
-    return cells.join(F.broadcast(_region_names(inputs)), "REGION_CODE", "left").select(
+    return cells.join(small_side(_region_names(inputs)), "REGION_CODE", "left").select(
         "YEAR",
         "REGION_CODE",
         F.coalesce("region_name", "REGION_CODE").alias("region_name"),
@@ -149,7 +150,7 @@ def status_shares(inputs: SurveyInputs, core: DataFrame) -> DataFrame:
         .select(F.col("code").alias("LABOUR_STATUS"), F.col("label").alias("_label"))
         .distinct()
     )
-    base = core.where(F.col("LABOUR_STATUS").isNotNull()).join(F.broadcast(labels), "LABOUR_STATUS", "left")
+    base = core.where(F.col("LABOUR_STATUS").isNotNull()).join(small_side(labels), "LABOUR_STATUS", "left")
     base = base.select("YEAR", F.coalesce("_label", F.lit("Other")).alias("status_label"))
     return rates.share_within(base, "YEAR", "status_label", zero_fill=True)
 
