@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyframe.operators.profile import long_values
+from surveyframe.operators.stats import column_quantiles
 
 # A categorical feature is a code list; refuse one with more values than this.
 MAX_CATEGORIES = 10_000
@@ -65,11 +66,11 @@ def filled(spec: FeatureSpec) -> list[Column]:
 def fit_features(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FeatureSpec:
     """Learn medians, modes, means, population sds and vocabularies from training rows."""
     spec = FeatureSpec(tuple(numeric), tuple(categorical))
-    aggs = [F.median(F.col(c).cast("double")).alias(f"med__{c}") for c in numeric]
-    aggs += [F.mode(F.col(c).cast("string"), True).alias(f"mode__{c}") for c in categorical]
+    aggs = [F.mode(F.col(c).cast("string"), True).alias(f"mode__{c}") for c in categorical]
     aggs.append(F.count(F.lit(1)).alias("_rows"))
     first = train.agg(*aggs).first()
-    spec.medians = {c: first[f"med__{c}"] for c in numeric}
+    medians = column_quantiles(train, list(numeric), [0.5])
+    spec.medians = {c: medians[c][0] for c in numeric}
     spec.modes = {c: first[f"mode__{c}"] for c in categorical}
     spec.rows = int(first["_rows"])
     imputed = train.select(*filled(spec))

@@ -1,10 +1,12 @@
 """Descriptive statistics: quantiles, summaries, correlation, histograms, density, box plots.
 
-Quantiles use Spark's exact ``percentile`` (linear interpolation between order
-statistics, as pandas and DuckDB's ``quantile_cont``). Its buffer holds one
-entry per distinct value, not per row, which stays small for ages and pay
-recorded to the penny; ``percentile_approx`` is the switch for columns whose
-distinct values grow with the data.
+Quantiles are exact, interpolating linearly between order statistics (as
+pandas and DuckDB's ``quantile_cont``). Spark's ``percentile`` keeps one buffer
+entry per distinct value in the final task, which is fine for ages, years or
+pay recorded to the penny but not for a column whose distinct values grow with
+the data. :func:`column_quantiles` therefore estimates each column's distinct
+count first and, above a bound, finds the order statistics with a distributed
+rank search instead (:func:`distributed_quantiles`).
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.functions.columns import half_even
@@ -26,6 +29,84 @@ def quantiles(c: Column | str, probs: Sequence[float], exact: bool = True) -> Co
     return F.percentile_approx(col, F.array(*[F.lit(float(p)) for p in probs]), 100_000)
 
 
+# Above this many distinct values a column's quantiles are found by rank search.
+MAX_BUFFERED_DISTINCT = 1_000_000
+
+
+def distributed_quantiles(df: DataFrame, column: str, probs: Sequence[float], buckets: int = 256) -> list[float | None]:
+    """Exact quantiles without holding every distinct value in one task.
+
+    Values are counted per distinct value (combined map-side), split into
+    ranges at approximate quantiles, and only the few ranges that hold the
+    wanted order statistics are sorted, each in its own task.
+    """
+    by_value = (
+        df.select(F.col(column).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    head = by_value.agg(
+        F.sum("_c").alias("n"),
+        F.percentile_approx("_v", [i / buckets for i in range(1, buckets)], 10_000).alias("cuts"),
+    ).first()
+    n = int(head["n"] or 0)
+    if n == 0:
+        return [None for _ in probs]
+    splits = sorted({float("-inf"), float("inf"), *[float(c) for c in head["cuts"] or []]})
+    if len(splits) < 3:
+        splits = [float("-inf"), 0.0, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(by_value)
+    totals = sorted((r["_b"], int(r["t"])) for r in bucketed.groupBy("_b").agg(F.sum("_c").alias("t")).collect())
+    starts, acc = {}, 0
+    for b, t in totals:
+        starts[b] = acc
+        acc += t
+    ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+    wanted: dict[int, float] = {}
+    by_bucket: dict[float, list[int]] = {}
+    for r in ranks:
+        b = max(b for b, _ in totals if starts[b] <= r)
+        by_bucket.setdefault(b, []).append(r - starts[b])
+    w = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = bucketed.where(F.col("_b").isin(list(by_bucket))).select("_b", "_v", "_c", F.sum("_c").over(w).alias("_cum"))
+    local = F.lit(False)
+    for b, rs in by_bucket.items():
+        for r in rs:
+            local = local | ((F.col("_b") == b) & (F.col("_cum") - F.col("_c") <= r) & (F.col("_cum") > r))
+    for row in cum.where(local).collect():
+        for r in by_bucket[row["_b"]]:
+            if row["_cum"] - row["_c"] <= r < row["_cum"]:
+                wanted[starts[row["_b"]] + r] = float(row["_v"])
+    out = []
+    for p in probs:
+        pos = p * (n - 1)
+        lo, hi = wanted[math.floor(pos)], wanted[math.ceil(pos)]
+        out.append(lo + (pos - math.floor(pos)) * (hi - lo))
+    return out
+
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], max_buffered: int = MAX_BUFFERED_DISTINCT
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns: one buffered aggregate for low-cardinality columns,
+    a distributed rank search for the others."""
+    cols = list(columns)
+    if not cols:
+        return {}
+    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    small = [c for c in cols if (sizes[c] or 0) <= max_buffered]
+    out: dict[str, list[float | None]] = {}
+    if small:
+        row = df.agg(*[quantiles(c, probs).alias(c) for c in small]).first()
+        for c in small:
+            out[c] = list(row[c]) if row[c] is not None else [None for _ in probs]
+    for c in cols:
+        if c not in out:
+            out[c] = distributed_quantiles(df, c, probs)
+    return out
+
+
 def quantile_row(df: DataFrame, column: str, probs: dict[str, float]) -> DataFrame:
     """One row with one column per named quantile."""
     names = list(probs)
@@ -34,7 +115,7 @@ def quantile_row(df: DataFrame, column: str, probs: dict[str, float]) -> DataFra
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], places: int | None = 2) -> DataFrame:
-    """Count, mean, sample sd, min, quartiles and max per column, from one aggregate."""
+    """Count, mean, sample sd, min, quartiles and max per column (one aggregate plus the quartiles)."""
     aggs = []
     for c in columns:
         aggs += [
@@ -42,14 +123,17 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], places: int | None =
             F.avg(c).alias(f"mean__{c}"),
             F.stddev_samp(c).alias(f"sd__{c}"),
             F.min(c).alias(f"min__{c}"),
-            quantiles(c, [0.25, 0.5, 0.75]).alias(f"q__{c}"),
             F.max(c).alias(f"max__{c}"),
         ]
     agg = df.agg(*aggs)
+    q = column_quantiles(df, columns, [0.25, 0.5, 0.75])
 
     def r(x: Column) -> Column:
         return half_even(x, places) if places is not None else x
 
+    def lit(v: float | None) -> Column:
+        return F.lit(v).cast("double")
+
     rows = F.array(
         *[
             F.struct(
@@ -58,9 +142,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], places: int | None =
                 r(F.col(f"mean__{c}")).alias("mean"),
                 r(F.when(F.col(f"n__{c}") >= 2, F.col(f"sd__{c}"))).alias("sd"),
                 r(F.col(f"min__{c}").cast("double")).alias("min"),
-                r(F.col(f"q__{c}")[0]).alias("p25"),
-                r(F.col(f"q__{c}")[1]).alias("p50"),
-                r(F.col(f"q__{c}")[2]).alias("p75"),
+                r(lit(q[c][0])).alias("p25"),
+                r(lit(q[c][1])).alias("p50"),
+                r(lit(q[c][2])).alias("p75"),
                 r(F.col(f"max__{c}").cast("double")).alias("max"),
             )
             for c in columns
@@ -73,23 +157,20 @@ def tail_diagnostics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Coverage, mean, median, p95, p99, max and a top-coding flag per column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in columns:
-        aggs += [
-            F.count(c).alias(f"n__{c}"),
-            F.avg(c).alias(f"mean__{c}"),
-            quantiles(c, [0.5, 0.95, 0.99]).alias(f"q__{c}"),
-            F.max(c).alias(f"max__{c}"),
-        ]
+        aggs += [F.count(c).alias(f"n__{c}"), F.avg(c).alias(f"mean__{c}"), F.max(c).alias(f"max__{c}")]
     agg = df.agg(*aggs)
+    q = column_quantiles(df, columns, [0.5, 0.95, 0.99])
     rows = []
     for c in columns:
-        p99, mx = F.col(f"q__{c}")[2], F.col(f"max__{c}")
+        med, p95, p99 = (F.lit(v).cast("double") for v in q[c])
+        mx = F.col(f"max__{c}")
         rows.append(
             F.struct(
                 F.lit(c).alias("variable"),
                 F.when(F.col("_rows") > 0, F.col(f"n__{c}") * 100.0 / F.col("_rows")).alias("coverage_pct"),
                 F.col(f"mean__{c}").alias("mean"),
-                F.col(f"q__{c}")[0].alias("median"),
-                F.col(f"q__{c}")[1].alias("p95"),
+                med.alias("median"),
+                p95.alias("p95"),
                 p99.alias("p99"),
                 mx.alias("max"),
                 (F.abs(p99 - mx) <= F.lit(1e-8) + F.lit(1e-5) * F.abs(mx)).alias("top_coded"),
@@ -104,8 +185,8 @@ def trim_bounds(df: DataFrame, column: str, lower: float | None, upper: float) -
     They are fitted statistics: two numbers gathered from one aggregate.
     """
     probs = [upper] if lower is None else [lower, upper]
-    q = df.agg(quantiles(column, probs).alias("_q")).first()["_q"]
-    if q is None:
+    q = column_quantiles(df, [column], probs)[column]
+    if q[0] is None:
         return None, None
     return (None, q[0]) if lower is None else (q[0], q[1])
 
@@ -252,19 +333,20 @@ def density_curve(df: DataFrame, column: str, points: int = 200, hist_bins: int
 def box_stats(values: DataFrame, column: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count."""
     v = values.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_v"))
-    q = v.agg(F.count(F.lit(1)).alias("n"), quantiles("_v", [0.25, 0.5, 0.75]).alias("_q")).first()
+    n = v.count()
+    quartiles = column_quantiles(v, ["_v"], [0.25, 0.5, 0.75])["_v"]
     spark = values.sparkSession
     schema = "n bigint, q1 double, median double, q3 double, whisker_low double, whisker_high double, outliers bigint"
-    if q["_q"] is None:
-        return spark.createDataFrame([(int(q["n"]), None, None, None, None, None, 0)], schema)
-    q1, med, q3 = (float(x) for x in q["_q"])
+    if quartiles[0] is None:
+        return spark.createDataFrame([(n, None, None, None, None, None, 0)], schema)
+    q1, med, q3 = (float(x) for x in quartiles)
     lf, hf = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     w = v.agg(
         F.min(F.when(F.col("_v") >= lf, F.col("_v"))).alias("lo"),
         F.max(F.when(F.col("_v") <= hf, F.col("_v"))).alias("hi"),
     ).first()
     return v.agg(F.count_if((F.col("_v") < w["lo"]) | (F.col("_v") > w["hi"])).alias("outliers")).select(
-        F.lit(int(q["n"])).cast("bigint").alias("n"),
+        F.lit(n).cast("bigint").alias("n"),
         F.lit(q1).alias("q1"),
         F.lit(med).alias("median"),
         F.lit(q3).alias("q3"),

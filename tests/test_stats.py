@@ -75,3 +75,16 @@ def test_missingness_rank(spark):
     df = spark.createDataFrame([(None, None, "z"), ("x", None, "z")], "a string, b string, c string")
     rows = {r["variable"]: (r["missing_pct"], r["rank"]) for r in profile.missingness(df).collect()}
     assert rows == {"b": (100.0, 1), "a": (50.0, 2), "c": (0.0, 3)}
+
+
+def test_distributed_quantiles_match_buffered(spark):
+    import random
+
+    rng = random.Random(3)
+    values = [round(rng.gauss(50, 20), 3) for _ in range(5000)] + [7.0] * 1500  # a hot value
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    exact = stats.column_quantiles(df, ["x"], probs)["x"]
+    searched = stats.distributed_quantiles(df, "x", probs, buckets=16)
+    assert searched == pytest.approx(exact, rel=1e-12, abs=1e-12)
+    assert stats.column_quantiles(df, ["x"], probs, max_buffered=10)["x"] == pytest.approx(exact, rel=1e-12, abs=1e-12)
