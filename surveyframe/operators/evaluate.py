@@ -107,20 +107,26 @@ def classification_metrics(
     return scores.groupBy(*g).agg(*aggs)
 
 
-def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Per-class precision, recall, F1 and support, with macro and weighted means."""
-    conf = confusion_matrix(scored, label, prediction)
-    per = class_scores(per_class_counts(conf, label, prediction))
-    rows = per.select(F.col("class").cast("string").alias("class"), "precision", "recall", "f1", "support")
+def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction", group: Sequence[str] = ()) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with macro and weighted means, per group."""
+    g = list(group)
+    conf = confusion_matrix(scored, label, prediction, g)
+    return report_from_scores(class_scores(per_class_counts(conf, label, prediction, g)), g)
+
+
+def report_from_scores(per: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Class rows of :func:`class_scores` output followed by their macro and weighted means per group."""
+    g = list(group)
+    rows = per.select(*g, F.col("class").cast("string").alias("class"), "precision", "recall", "f1", "support")
     total = F.sum("support")
-    macro = per.agg(
+    macro = per.groupBy(*g).agg(
         F.lit("macro avg").alias("class"),
         F.avg("precision").alias("precision"),
         F.avg("recall").alias("recall"),
         F.avg("f1").alias("f1"),
         total.cast("bigint").alias("support"),
     )
-    weighted = per.agg(
+    weighted = per.groupBy(*g).agg(
         F.lit("weighted avg").alias("class"),
         _ratio(F.sum(F.col("precision") * F.col("support")), total).alias("precision"),
         _ratio(F.sum(F.col("recall") * F.col("support")), total).alias("recall"),

@@ -25,6 +25,31 @@ def rate_by(df: DataFrame, keys: Sequence[Column | str], flag: Column, scale: fl
     )
 
 
+def weighted_rate_by(
+    df: DataFrame, keys: Sequence[Column | str], flag: Column, weight: Column, scale: float = 100.0
+) -> DataFrame:
+    """Unweighted and weighted rate of a 0/1 flag per key; rows with a NULL key drop out.
+
+    ``rows`` and ``rate`` count every row; ``weighted_rows``, ``weight_total``
+    and ``weighted_rate`` use only rows whose weight is present and positive,
+    so a missing or zero weight never divides by zero. Both are one partial
+    aggregate, so a hot key costs one combined row per task.
+    """
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    out = df
+    for k in key_cols:
+        out = out.where(k.isNotNull())
+    w = F.when(weight > 0, weight)
+    total = F.sum(w)
+    return out.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.sum(flag) * scale / F.count(F.lit(1))).alias("rate"),
+        F.count(w).alias("weighted_rows"),
+        total.alias("weight_total"),
+        F.when(total > 0, F.sum(w * flag) * scale / total).alias("weighted_rate"),
+    )
+
+
 def share_within(
     df: DataFrame, group: str, category: str, zero_fill: bool = False, max_categories: int = 10_000
 ) -> DataFrame:

@@ -94,6 +94,34 @@ def employment_rate_by_region_year(spark: SparkSession, data_dir: str) -> DataFr
     return regional_rates(inputs, inputs.core())
 
 
+def weighted_regional_rates(inputs: SurveyInputs, core: DataFrame) -> DataFrame:
+    """Survey-weighted employment rate by year and region beside the unweighted one.
+
+    The unweighted rate counts respondents; the weighted one estimates the
+    population rate, so the gap shows where the sample over- or under-covers
+    employed people. Rows without a positive weight count only in ``rate``.
+    """
+    base = core.where(F.col("LABOUR_STATUS").isNotNull() & F.col("REGION_CODE").isNotNull())
+    cells = rates.weighted_rate_by(base, ["YEAR", "REGION_CODE"], employed(), F.col("WEIGHT"))
+    return cells.join(small_side(_region_names(inputs)), "REGION_CODE", "left").select(
+        "YEAR",
+        "REGION_CODE",
+        F.coalesce("region_name", "REGION_CODE").alias("region_name"),
+        "rows",
+        "rate",
+        "weighted_rows",
+        "weight_total",
+        "weighted_rate",
+        (F.col("weighted_rate") - F.col("rate")).alias("gap"),
+    )
+
+
+def weighted_employment_rate_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey-weighted and unweighted employment rate by year and region, with region names."""
+    inputs = SurveyInputs.from_folder(spark, data_dir)
+    return weighted_regional_rates(inputs, inputs.core())
+
+
 def monthly_rates_from_raw(inputs: SurveyInputs) -> DataFrame:
     """National employment rate per reference month, straight from the raw extracts.
 
@@ -271,6 +299,19 @@ EMPLOYMENT_RATE_BY_REGION_YEAR_SQL = (
     "FROM cells c LEFT JOIN region_lookup r ON r.region_code = c.REGION_CODE"
 )
 
+WEIGHTED_EMPLOYMENT_RATE_BY_REGION_YEAR_SQL = (
+    f"WITH {CORE_CTE_SQL}, cells AS (SELECT YEAR, REGION_CODE, COUNT(*) AS rows, "
+    f"100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate, "
+    "COUNT(CASE WHEN WEIGHT > 0 THEN 1 END) AS weighted_rows, "
+    "SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT END) AS weight_total, "
+    f"100.0 * SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT * {EMPLOYED_SQL} END) "
+    "/ NULLIF(SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT END), 0) AS weighted_rate FROM core "
+    "WHERE LABOUR_STATUS IS NOT NULL AND REGION_CODE IS NOT NULL GROUP BY YEAR, REGION_CODE) "
+    "SELECT c.YEAR, c.REGION_CODE, coalesce(r.region_name, c.REGION_CODE) AS region_name, c.rows, c.rate, "
+    "c.weighted_rows, c.weight_total, c.weighted_rate, c.weighted_rate - c.rate AS gap "
+    "FROM cells c LEFT JOIN region_lookup r ON r.region_code = c.REGION_CODE"
+)
+
 REGIONAL_MONTHLY_RATES_SQL = (
     f"WITH {CORE_CTE_SQL} SELECT REGION_CODE, CAST(date_trunc('month', REF_DATE) AS DATE) AS month, "
     f"COUNT(*) AS rows, 100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate FROM core "

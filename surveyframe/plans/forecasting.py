@@ -68,7 +68,7 @@ def chosen_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_job(spark: SparkSession, series: DataFrame, keys: list[str], out_dir: str) -> dict[str, str]:
-    """Fit all candidates once, then write the leaderboard, the choice and the forecast under ``out_dir``.
+    """Fit all candidates once, then write the series, candidates, leaderboard, choice and forecast under ``out_dir``.
 
     The candidate table is written first and read back, so the Python fits run
     once and the three outputs are cut from that written copy.
@@ -78,7 +78,7 @@ def forecast_job(spark: SparkSession, series: DataFrame, keys: list[str], out_di
     cand_path = write_table(candidate_table(series, keys), f"{out_dir}/candidates")
     cands = spark.read.parquet(cand_path)
     board = fc.leaderboard(cands, keys)
-    paths = {"leaderboard": write_table(board, f"{out_dir}/leaderboard")}
+    paths = {"series": series_path, "candidates": cand_path, "leaderboard": write_table(board, f"{out_dir}/leaderboard")}
     chosen = fc.choose_forecaster(spark.read.parquet(paths["leaderboard"]), keys, presets.MIN_FORECAST_SD)
     paths["chosen"] = write_table(chosen, f"{out_dir}/chosen")
     forecast = fc.chosen_forecast(series, cands, spark.read.parquet(paths["chosen"]), keys, presets.FORECAST_HORIZON)
@@ -93,6 +93,44 @@ def regional_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["forecast"]).select("REGION_CODE", "month", "forecast", "lower", "upper", "method")
 
 
+def forecast_backtest(spark: SparkSession, paths: dict[str, str], keys: list[str]) -> DataFrame:
+    """Per key, the held-out MAE of the chosen candidate beside a last-value forecast from the same origin.
+
+    Both errors are over the same held-out months of the same written series,
+    so ``improvement`` (persistence MAE minus chosen MAE) is positive exactly
+    where the chosen model beats carrying the last value forward. Keys with no
+    held-out months have NULL errors and no verdict.
+    """
+    series = spark.read.parquet(paths["series"])
+    naive = fc.persistence_backtest(series, keys, presets.BACKTEST_ORIGIN, presets.TEST_YEAR).select(
+        *keys, "test_months", F.col("mae").alias("persistence_mae")
+    )
+    chosen = spark.read.parquet(paths["chosen"]).select(
+        *keys, "p", "d", "q", "trend", F.col("mae").alias("chosen_mae"), "non_flat"
+    )
+    improvement = F.col("persistence_mae") - F.col("chosen_mae")
+    return chosen.join(naive, keys, "left").select(
+        *keys,
+        "p",
+        "d",
+        "q",
+        "trend",
+        "non_flat",
+        F.coalesce("test_months", F.lit(0)).cast("int").alias("test_months"),
+        "chosen_mae",
+        "persistence_mae",
+        improvement.alias("improvement"),
+        (improvement > 0).alias("chosen_beats_persistence"),
+    )
+
+
+def regional_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the 2024 MAE of its chosen ARIMA candidate against a last-value forecast."""
+    out = job_folder(spark, "regional_forecast_backtest", data_dir)
+    paths = forecast_job(spark, _regional_series(spark, data_dir), REGION, out)
+    return forecast_backtest(spark, paths, REGION)
+
+
 def national_forecast(series: DataFrame) -> DataFrame:
     """Choose among the eight candidates on one national monthly series and forecast 24 months."""
     cands = candidate_table(series, [])

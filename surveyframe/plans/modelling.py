@@ -8,13 +8,15 @@ write predictions once and derive every metric table from that written copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe import presets
 from surveyframe.operators import evaluate, models
 from surveyframe.operators.features import FeatureSpec, fit_features
-from surveyframe.plans.core import CORE_CTE_SQL, SurveyInputs, employed
+from surveyframe.plans.core import CORE_CTE_SQL, SurveyInputs, age_band, age_band_order, employed
 from surveyframe.plans.evaluation import pay_rows, residual_sample
 from surveyframe.sources.sinks import job_folder, write_table
 
@@ -176,6 +178,7 @@ def outcome_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, s
     best = evaluate.best_model(metrics, "macro_f1", True, "random_forest")
     table = best.select("model", "train_rows", "test_rows", "accuracy", "macro_f1", "is_best")
     paths["metrics"] = write_table(table, f"{out_dir}/metrics")
+    paths["class_report"] = write_table(evaluate.report_from_scores(per, ["model"]), f"{out_dir}/class_report")
     return paths
 
 
@@ -191,6 +194,16 @@ def outcome_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["confusion"])
 
 
+def outcome_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of both outcome models on test rows.
+
+    Macro F1 alone hides which outcome codes a model misses; this lists every
+    class seen as actual or predicted, then the macro and weighted means.
+    """
+    paths = outcome_job(spark, data_dir, job_folder(spark, "outcome_class_report", data_dir))
+    return spark.read.parquet(paths["class_report"]).select("model", "class", "precision", "recall", "f1", "support")
+
+
 # ---------------------------------------------------------------- weekly pay
 
 
@@ -198,7 +211,9 @@ def pay_split(core: DataFrame, preset: presets.ModelPreset) -> models.TimeSplit:
     return models.split_by_time(pay_rows(core), "YEAR", presets.TRAIN_END_YEAR, presets.TEST_YEAR, preset.min_test_rows)
 
 
-def pay_predictions(split: models.TimeSplit, preset: presets.ModelPreset, kind: str) -> tuple[DataFrame, int]:
+def pay_predictions(
+    split: models.TimeSplit, preset: presets.ModelPreset, kind: str, extra: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     cap = preset.forest.row_cap if kind == "forest" else preset.linear_row_cap
     train = models.cap_rows(split.train, cap)
     fitted = models.fit_regressor(
@@ -214,8 +229,8 @@ def pay_predictions(split: models.TimeSplit, preset: presets.ModelPreset, kind:
         seed=presets.SEED,
     )
     test = split.test.withColumn("actual", F.col(preset.target))
-    scored = models.score_regressor(fitted, test, KEEP + ["actual"])
-    return scored.select(*KEEP, "actual", "prediction"), fitted.train_rows
+    scored = models.score_regressor(fitted, test, [*KEEP, *extra, "actual"])
+    return scored.select(*KEEP, *extra, "actual", "prediction"), fitted.train_rows
 
 
 def ridge_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +254,7 @@ def pay_job(spark: SparkSession, data_dir: str, out_dir: str, preset: presets.Mo
     paths: dict[str, str] = {}
     train_rows = {}
     for name, kind in PAY_MODELS:
-        scored, n = pay_predictions(split, preset, kind)
+        scored, n = pay_predictions(split, preset, kind, extra=["AGE"])
         train_rows[name] = n
         paths[f"predictions_{name}"] = write_table(scored.withColumn("model", F.lit(name)), f"{out_dir}/predictions_{name}")
     preds = spark.read.parquet(*[paths[f"predictions_{n}"] for n, _ in PAY_MODELS])
@@ -249,17 +264,47 @@ def pay_job(spark: SparkSession, data_dir: str, out_dir: str, preset: presets.Mo
     table = best.select("model", "train_rows", "test_rows", "mae", "rmse", "r2", "is_best")
     paths["metrics"] = write_table(table, f"{out_dir}/metrics")
     winner = spark.read.parquet(paths["metrics"]).where("is_best").first()["model"]
-    sample = residual_sample(spark.read.parquet(paths[f"predictions_{winner}"]).drop("model"), presets.RESIDUAL_SAMPLE)
+    winner_rows = spark.read.parquet(paths[f"predictions_{winner}"]).drop("model")
+    sample = residual_sample(winner_rows.drop("AGE"), presets.RESIDUAL_SAMPLE)
     paths["residual_sample"] = write_table(sample, f"{out_dir}/residual_sample")
+    paths["residuals_by_band"] = write_table(
+        residuals_by_band(winner_rows).select(F.lit(winner).alias("model"), "*"), f"{out_dir}/residuals_by_band"
+    )
     return paths
 
 
+def residuals_by_band(scored: DataFrame) -> DataFrame:
+    """Residual (predicted minus actual) statistics per year and right-closed age band.
+
+    One partial aggregate over the scored rows; a band with a single row has a
+    NULL spread. Rows whose age falls in no band form their own NULL band.
+    """
+    residual = F.col("prediction") - F.col("actual")
+    return scored.groupBy("YEAR", age_band().alias("band"), age_band_order().alias("band_order")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(residual).alias("mean_residual"),
+        F.stddev_samp(residual).alias("sd_residual"),
+        F.avg(F.abs(residual)).alias("mae"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"),
+    )
+
+
 def weekly_pay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge and forest regressions of weekly pay: test errors and the better model."""
     paths = pay_job(spark, data_dir, job_folder(spark, "weekly_pay_models", data_dir))
     return spark.read.parquet(paths["metrics"])
 
 
+def pay_residuals_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias and spread of the better pay model's test residuals per age band and year.
+
+    A single error figure hides whether the model over-predicts the young and
+    under-predicts the old; the per-band mean residual shows that bias.
+    """
+    paths = pay_job(spark, data_dir, job_folder(spark, "pay_residuals_by_band", data_dir))
+    return spark.read.parquet(paths["residuals_by_band"])
+
+
 def best_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The better model per task: highest macro F1 for outcome, lowest RMSE for pay, forest on ties."""
     outcome = outcome_status_models(spark, data_dir).where("is_best").select(

@@ -68,3 +68,39 @@ def test_regression_metrics(spark):
     assert abs(m["mae"] - 1.0) < 1e-12
     assert abs(m["rmse"] - (5 / 3) ** 0.5) < 1e-12
     assert abs(m["r2"] - (1 - 5 / 2)) < 1e-12
+
+
+def _brute_report(rows):
+    classes = sorted({l for l, _ in rows} | {p for _, p in rows})
+    out = {}
+    for c in classes:
+        tp = sum(1 for l, p in rows if l == c and p == c)
+        fp = sum(1 for l, p in rows if l != c and p == c)
+        fn = sum(1 for l, p in rows if l == c and p != c)
+        prec = tp / (tp + fp) if tp + fp else 0.0
+        rec = tp / (tp + fn) if tp + fn else 0.0
+        f1 = 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0
+        out[str(c)] = (prec, rec, f1, tp + fn)
+    n = len(rows)
+    out["macro avg"] = tuple(sum(v[i] for v in out.values()) / len(classes) for i in range(3)) + (n,)
+    per = [out[str(c)] for c in classes]
+    out["weighted avg"] = tuple(sum(v[i] * v[3] for v in per) / n for i in range(3)) + (n,)
+    return out
+
+
+def test_grouped_class_report_matches_brute_force(spark):
+    rng = random.Random(11)
+    by_model = {
+        # made-up predictions; class 9 is only ever predicted, never actual
+        "a": [(rng.choice([1, 2, 3]), rng.choice([1, 2, 3, 9])) for _ in range(60)],
+        "b": [(rng.choice([1, 2]), rng.choice([1, 2])) for _ in range(25)],
+    }
+    rows = [(m, l, p, 0.5) for m, pairs in by_model.items() for l, p in pairs]
+    scored = spark.createDataFrame(rows, "model string, label int, prediction int, probability double")
+    got = {(r["model"], r["class"]): (r["precision"], r["recall"], r["f1"], r["support"])
+           for r in evaluate.class_report(scored, group=["model"]).collect()}
+    want = {(m, c): v for m, pairs in by_model.items() for c, v in _brute_report(pairs).items()}
+    assert set(got) == set(want)
+    for key, values in want.items():
+        assert got[key][3] == values[3], key
+        assert all(abs(g - w) < 1e-12 for g, w in zip(got[key][:3], values[:3])), key

@@ -19,6 +19,10 @@ CASES = {
         descriptive.employment_rate_by_region_year,
         descriptive.EMPLOYMENT_RATE_BY_REGION_YEAR_SQL,
     ),
+    "weighted_employment_rate_by_region_year": (
+        descriptive.weighted_employment_rate_by_region_year,
+        descriptive.WEIGHTED_EMPLOYMENT_RATE_BY_REGION_YEAR_SQL,
+    ),
     "regional_monthly_rates": (descriptive.regional_monthly_rates, descriptive.REGIONAL_MONTHLY_RATES_SQL),
     "monthly_employment_rate": (descriptive.monthly_employment_rate, descriptive.MONTHLY_EMPLOYMENT_RATE_SQL),
     "status_share_by_year": (descriptive.status_share_by_year, descriptive.STATUS_SHARE_BY_YEAR_SQL),
