@@ -51,7 +51,12 @@ def weighted_rate_by(
 
 
 def share_within(
-    df: DataFrame, group: str, category: str, zero_fill: bool = False, max_categories: int = 10_000
+    df: DataFrame,
+    group: str,
+    category: str,
+    zero_fill: bool = False,
+    max_categories: int = 10_000,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Count and percent share of each category within each group.
 
@@ -59,8 +64,15 @@ def share_within(
     present, with count 0. The category list is gathered from the aggregate
     (it is a code list, refused beyond ``max_categories``) and each group's
     rows are completed from it.
+
+    With ``weight``, also ``weight_total`` (sum of positive weights) and
+    ``weighted_percent``, the category's share of the group's weight; rows
+    without a positive weight count only in ``count``.
     """
-    counts = df.groupBy(group, category).agg(F.count(F.lit(1)).alias("count"))
+    aggs = [F.count(F.lit(1)).alias("count")]
+    if weight is not None:
+        aggs.append(F.sum(F.when(weight > 0, weight)).alias("weight_total"))
+    counts = df.groupBy(group, category).agg(*aggs)
     if zero_fill:
         cats = [r[0] for r in counts.select(category).distinct().limit(max_categories + 1).collect()]
         if len(cats) > max_categories:
@@ -68,11 +80,19 @@ def share_within(
         grid = counts.select(group).distinct().select(
             group, F.explode(F.array(*[F.lit(c) for c in cats]).cast(f"array<{dict(counts.dtypes)[category]}>")).alias(category)
         )
-        counts = grid.join(counts, [group, category], "left").select(
-            group, category, F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
-        )
-    total = F.sum("count").over(Window.partitionBy(group))
-    return counts.select(group, category, "count", (F.col("count") * 100.0 / total).alias("percent"))
+        filled = [F.coalesce("count", F.lit(0)).cast("bigint").alias("count")]
+        if weight is not None:
+            filled.append(F.coalesce("weight_total", F.lit(0.0)).alias("weight_total"))
+        counts = grid.join(counts, [group, category], "left").select(group, category, *filled)
+    by_group = Window.partitionBy(group)
+    out = [group, category, "count", (F.col("count") * 100.0 / F.sum("count").over(by_group)).alias("percent")]
+    if weight is not None:
+        group_weight = F.sum("weight_total").over(by_group)
+        out += [
+            F.coalesce("weight_total", F.lit(0.0)).alias("weight_total"),
+            F.when(group_weight > 0, F.coalesce("weight_total", F.lit(0.0)) * 100.0 / group_weight).alias("weighted_percent"),
+        ]
+    return counts.select(*out)
 
 
 def top_categories(df: DataFrame, column: str, k: int) -> DataFrame:

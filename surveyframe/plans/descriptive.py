@@ -171,7 +171,11 @@ def regional_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_monthly(_core(spark, data_dir))
 
 
-def status_shares(inputs: SurveyInputs, core: DataFrame) -> DataFrame:
+def status_shares(inputs: SurveyInputs, core: DataFrame, weighted: bool = False) -> DataFrame:
+    """Labour status label shares within each year, zero cells included.
+
+    ``weighted`` adds the share of the survey weight beside the share of rows.
+    """
     labels = (
         inputs.code_labels()
         .where(F.col("variable") == "ILODEFR")
@@ -179,8 +183,9 @@ def status_shares(inputs: SurveyInputs, core: DataFrame) -> DataFrame:
         .distinct()
     )
     base = core.where(F.col("LABOUR_STATUS").isNotNull()).join(small_side(labels), "LABOUR_STATUS", "left")
-    base = base.select("YEAR", F.coalesce("_label", F.lit("Other")).alias("status_label"))
-    return rates.share_within(base, "YEAR", "status_label", zero_fill=True)
+    base = base.select("YEAR", F.coalesce("_label", F.lit("Other")).alias("status_label"), "WEIGHT")
+    weight = F.col("WEIGHT") if weighted else None
+    return rates.share_within(base, "YEAR", "status_label", zero_fill=True, weight=weight)
 
 
 def status_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +194,16 @@ def status_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_shares(inputs, inputs.core())
 
 
+def weighted_status_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each labour status label within each year by rows and by survey weight.
+
+    The weighted share estimates the population's status mix; set beside the
+    row share it shows which statuses the sample over- or under-represents.
+    """
+    inputs = SurveyInputs.from_folder(spark, data_dir)
+    return status_shares(inputs, inputs.core(), weighted=True)
+
+
 def top_outcome_shares(core: DataFrame, k: int = 5) -> DataFrame:
     base = core.where(F.col("OUTCOME_STATUS").isNotNull()).select("YEAR", "OUTCOME_STATUS")
     return rates.share_within(rates.keep_top_categories(base, "OUTCOME_STATUS", k), "YEAR", "OUTCOME_STATUS")
@@ -337,6 +352,21 @@ STATUS_SHARE_BY_YEAR_SQL = (
     "100.0 * count / SUM(count) OVER (PARTITION BY YEAR) AS percent FROM filled"
 )
 
+WEIGHTED_STATUS_SHARE_BY_YEAR_SQL = (
+    f"WITH {CORE_CTE_SQL}, labelled AS (SELECT YEAR, coalesce(l.label, 'Other') AS status_label, "
+    "CASE WHEN WEIGHT > 0 THEN WEIGHT END AS w FROM core "
+    "LEFT JOIN (SELECT DISTINCT code, label FROM code_labels WHERE variable = 'ILODEFR') l "
+    "ON l.code = core.LABOUR_STATUS WHERE LABOUR_STATUS IS NOT NULL), "
+    "counts AS (SELECT YEAR, status_label, COUNT(*) AS n, SUM(w) AS wt FROM labelled GROUP BY ALL), "
+    "grid AS (SELECT y.YEAR, s.status_label FROM (SELECT DISTINCT YEAR FROM counts) y, "
+    "(SELECT DISTINCT status_label FROM counts) s), "
+    "filled AS (SELECT g.YEAR, g.status_label, coalesce(c.n, 0) AS count, coalesce(c.wt, 0.0) AS weight_total "
+    "FROM grid g LEFT JOIN counts c USING (YEAR, status_label)) "
+    "SELECT YEAR, status_label, CAST(count AS BIGINT) AS count, "
+    "100.0 * count / SUM(count) OVER (PARTITION BY YEAR) AS percent, weight_total, "
+    "100.0 * weight_total / NULLIF(SUM(weight_total) OVER (PARTITION BY YEAR), 0) AS weighted_percent FROM filled"
+)
+
 TOP_OUTCOME_SHARE_BY_YEAR_SQL = (
     f"WITH {CORE_CTE_SQL}, base AS (SELECT YEAR, OUTCOME_STATUS FROM core WHERE OUTCOME_STATUS IS NOT NULL), "
     "top AS (SELECT OUTCOME_STATUS FROM base GROUP BY OUTCOME_STATUS ORDER BY COUNT(*) DESC, OUTCOME_STATUS LIMIT 5), "

@@ -26,6 +26,10 @@ CASES = {
     "regional_monthly_rates": (descriptive.regional_monthly_rates, descriptive.REGIONAL_MONTHLY_RATES_SQL),
     "monthly_employment_rate": (descriptive.monthly_employment_rate, descriptive.MONTHLY_EMPLOYMENT_RATE_SQL),
     "status_share_by_year": (descriptive.status_share_by_year, descriptive.STATUS_SHARE_BY_YEAR_SQL),
+    "weighted_status_share_by_year": (
+        descriptive.weighted_status_share_by_year,
+        descriptive.WEIGHTED_STATUS_SHARE_BY_YEAR_SQL,
+    ),
     "top_outcome_share_by_year": (descriptive.top_outcome_share_by_year, descriptive.TOP_OUTCOME_SHARE_BY_YEAR_SQL),
     "employment_class_balance": (descriptive.employment_class_balance, descriptive.EMPLOYMENT_CLASS_BALANCE_SQL),
     "numeric_summary": (descriptive.numeric_summary, descriptive.NUMERIC_SUMMARY_SQL),
