@@ -9,6 +9,7 @@ plus ``||b||^2 / (2C)``, both with a free intercept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -79,19 +80,40 @@ class FittedModel:
     train_rows: int
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
+# Rows per task of an iterative fit: every pass of a forest or a solver over a
+# task costs a fixed overhead (for forests, one set of node histograms shuffled
+# per task), so a bounded training sample is cut by its size, not by the
+# number of cores a large cluster happens to have.
+ROWS_PER_TASK = 5_000
+
+
+def spread(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` over ``ceil(rows / rows_per_task)`` partitions, at most one per core.
 
     A capped sample comes out of a top-k in a single partition; every pass of
-    an iterative fit over it would then run in one task.
+    an iterative fit over it would then run in one task. Too many partitions
+    are merged without a shuffle, too few are split by one.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    want = max(1, min(cores, math.ceil(rows / rows_per_task)))
+    have = df.rdd.getNumPartitions()
+    if have < want:
+        return df.repartition(want)
+    if have > want:
+        return df.coalesce(want)
+    return df
 
 
 def _training_input(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only the model's columns, spread over the cores and persisted (memory, spilling to disk)."""
-    return spread(train.select(*dict.fromkeys(columns))).persist(StorageLevel.MEMORY_AND_DISK)
+    """Only the model's columns, sized to their row count and persisted (memory, spilling to disk)."""
+    data = train.select(*dict.fromkeys(columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    sized = spread(data, data.count())
+    if sized is data:
+        return data
+    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    data.unpersist()
+    return sized
 
 
 def _label_indexer(train: DataFrame, label: str) -> tuple[DataFrame, list[str]]:

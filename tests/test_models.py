@@ -92,3 +92,15 @@ def test_time_split_falls_back_to_quantile(spark):
     split = models.split_by_time(df, "YEAR", 2023, 2024, min_test=1)
     assert split.cut == pytest.approx(2022.0)
     assert split.test.count() == 1 and split.train.count() == 5
+
+
+def test_spread_sizes_partitions_by_rows(spark):
+    from surveyframe.operators.models import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one, 1000, rows_per_task=100).rdd.getNumPartitions() == min(cores, 10)
+    many = spark.range(0, 1000, numPartitions=cores * 4)
+    assert spread(many, 1000, rows_per_task=500).rdd.getNumPartitions() == min(cores, 2)
+    assert spread(many, 1000, rows_per_task=500).count() == 1000
+    assert spread(spark.range(0, 0, numPartitions=3), 0).rdd.getNumPartitions() == 1
