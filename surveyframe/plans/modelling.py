@@ -30,6 +30,16 @@ def _core(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation
 
 
+def written_rows(rows: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """``rows`` cut to ``columns``, written once to ``path`` and read back.
+
+    A model job splits, samples, fits and scores the same rows several times;
+    reading this typed copy spares each of those passes the scan and
+    harmonisation of the raw extracts, and a lost executor recomputes from it.
+    """
+    return rows.sparkSession.read.parquet(write_table(rows.select(*dict.fromkeys(columns)), path))
+
+
 def outcome_rows(core: DataFrame) -> DataFrame:
     return core.where(F.col("OUTCOME_STATUS").isNotNull())
 
@@ -155,8 +165,9 @@ OUTCOME_MODELS = (("logistic", "logistic"), ("random_forest", "forest"))
 
 def outcome_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Fit both outcome models, write their test predictions, confusion matrices and metrics."""
-    core = _core(spark, data_dir)
-    split = outcome_split(core)
+    p = presets.OUTCOME_PRESET
+    rows = written_rows(outcome_rows(_core(spark, data_dir)), [*KEEP, *p.numeric, *p.categorical, p.target], f"{out_dir}/model_rows")
+    split = outcome_split(rows)
     paths: dict[str, str] = {}
     train_rows = {}
     for name, kind in OUTCOME_MODELS:
@@ -208,7 +219,12 @@ def outcome_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_split(core: DataFrame, preset: presets.ModelPreset) -> models.TimeSplit:
-    return models.split_by_time(pay_rows(core), "YEAR", presets.TRAIN_END_YEAR, presets.TEST_YEAR, preset.min_test_rows)
+    return split_pay_rows(pay_rows(core), preset)
+
+
+def split_pay_rows(rows: DataFrame, preset: presets.ModelPreset) -> models.TimeSplit:
+    """Year split of rows already trimmed by :func:`pay_rows`."""
+    return models.split_by_time(rows, "YEAR", presets.TRAIN_END_YEAR, presets.TEST_YEAR, preset.min_test_rows)
 
 
 def pay_predictions(
@@ -250,7 +266,8 @@ PAY_MODELS = (("ridge", "ridge"), ("random_forest", "forest"))
 
 def pay_job(spark: SparkSession, data_dir: str, out_dir: str, preset: presets.ModelPreset = presets.PAY_COMPARISON_PRESET) -> dict[str, str]:
     """Fit ridge and forest pay models, write predictions, metrics and a residual sample of the better one."""
-    split = pay_split(_core(spark, data_dir), preset)
+    columns = [*KEEP, "AGE", *preset.numeric, *preset.categorical, preset.target]
+    split = split_pay_rows(written_rows(pay_rows(_core(spark, data_dir)), columns, f"{out_dir}/model_rows"), preset)
     paths: dict[str, str] = {}
     train_rows = {}
     for name, kind in PAY_MODELS:
