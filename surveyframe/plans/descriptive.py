@@ -158,6 +158,25 @@ def annual_employment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_rates(_core(spark, data_dir)).select("YEAR", "rows", "rate")
 
 
+def weighted_annual_employment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National employment rate per file year, by respondents and by survey weight.
+
+    The weighted rate is the population estimate; rows with missing status are
+    excluded from both, rows without a positive weight only from the weighted one.
+    """
+    core = _core(spark, data_dir).where(F.col("LABOUR_STATUS").isNotNull())
+    cells = rates.weighted_rate_by(core, ["YEAR"], employed(), F.col("WEIGHT"))
+    return cells.select(
+        "YEAR",
+        "rows",
+        "rate",
+        "weighted_rows",
+        "weight_total",
+        "weighted_rate",
+        (F.col("weighted_rate") - F.col("rate")).alias("gap"),
+    )
+
+
 def regional_monthly(core: DataFrame) -> DataFrame:
     """Employment rate per region and reference month: one series per region."""
     base = core.where(F.col("REF_DATE").isNotNull() & F.col("REGION_CODE").isNotNull())
@@ -306,6 +325,17 @@ ANNUAL_EMPLOYMENT_RATE_SQL = (
     "FROM core WHERE LABOUR_STATUS IS NOT NULL GROUP BY YEAR"
 )
 
+WEIGHTED_ANNUAL_EMPLOYMENT_RATE_SQL = (
+    f"WITH {CORE_CTE_SQL}, cells AS (SELECT YEAR, COUNT(*) AS rows, "
+    f"100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate, "
+    "COUNT(CASE WHEN WEIGHT > 0 THEN 1 END) AS weighted_rows, "
+    "SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT END) AS weight_total, "
+    f"100.0 * SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT * {EMPLOYED_SQL} END) "
+    "/ NULLIF(SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT END), 0) AS weighted_rate FROM core "
+    "WHERE LABOUR_STATUS IS NOT NULL AND YEAR IS NOT NULL GROUP BY YEAR) "
+    "SELECT YEAR, rows, rate, weighted_rows, weight_total, weighted_rate, weighted_rate - rate AS gap FROM cells"
+)
+
 EMPLOYMENT_RATE_BY_REGION_YEAR_SQL = (
     f"WITH {CORE_CTE_SQL}, cells AS (SELECT YEAR, REGION_CODE, COUNT(*) AS rows, "
     f"100.0 * SUM({EMPLOYED_SQL}) / COUNT(*) AS rate FROM core "

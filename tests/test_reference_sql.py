@@ -15,6 +15,10 @@ TABLES = ("survey_extract_a", "survey_extract_b", "variable_map", "region_lookup
 CASES = {
     "age_band_counts": (descriptive.age_band_counts, descriptive.AGE_BAND_COUNTS_SQL),
     "annual_employment_rate": (descriptive.annual_employment_rate, descriptive.ANNUAL_EMPLOYMENT_RATE_SQL),
+    "weighted_annual_employment_rate": (
+        descriptive.weighted_annual_employment_rate,
+        descriptive.WEIGHTED_ANNUAL_EMPLOYMENT_RATE_SQL,
+    ),
     "employment_rate_by_region_year": (
         descriptive.employment_rate_by_region_year,
         descriptive.EMPLOYMENT_RATE_BY_REGION_YEAR_SQL,
