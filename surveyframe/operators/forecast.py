@@ -198,8 +198,20 @@ def candidate_forecasts(
             out.insert(0, key, pdf[key].iloc[0])
         return out[schema.fieldNames()]
 
+    group = [*k, "p", "d", "q", "trend"]
     expanded = filled.select(*k, time, value, "observed", F.inline(_candidate_rows(candidates)))
-    return expanded.groupBy(*k, "p", "d", "q", "trend").applyInPandas(fit_group, schema)
+    return spread_groups(expanded, group).groupBy(*group).applyInPandas(fit_group, schema)
+
+
+def spread_groups(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``df`` hash-partitioned on ``group`` into one partition per core.
+
+    Each group is a CPU-bound Python fit over a few dozen rows, so the input is
+    a few kilobytes; adaptive execution would merge such a shuffle into a
+    single task and run every fit in turn. An explicit partition count is kept
+    as it is, and the grouping that follows reuses this partitioning.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *group)
 
 
 def leaderboard(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -331,5 +343,5 @@ def auto_arima_backtest_and_forecast(
         return out
 
     if k:
-        return series.groupBy(*k).applyInPandas(per_key, schema)
+        return spread_groups(series, k).groupBy(*k).applyInPandas(per_key, schema)
     return series.withColumn("_all", F.lit(True)).groupBy("_all").applyInPandas(per_key, schema)
