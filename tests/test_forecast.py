@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 
 from surveyframe.operators import arima
 from surveyframe.operators import forecast as fc
@@ -65,3 +66,16 @@ def test_chosen_forecast_falls_back_to_persistence(spark):
     methods = {r["REGION_CODE"]: r["method"] for r in out}
     assert methods == {"A": "arima", "B": "persistence"}
     assert all(r["lower"] <= r["forecast"] <= r["upper"] for r in out)
+
+
+def test_spread_groups_keeps_one_partition_per_core_and_whole_groups(spark):
+    rows = [(g, i) for g in range(40) for i in range(g % 7 + 1)]  # groups of 1 to 7 rows, a few kilobytes
+    df = spark.createDataFrame(rows, "g int, i int")
+    spread = fc.spread_groups(df, ["g"])
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+    def size(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"g": [int(pdf["g"].iloc[0])], "n": [len(pdf)]})
+
+    got = {r["g"]: r["n"] for r in spread.groupBy("g").applyInPandas(size, "g int, n long").collect()}
+    assert got == {g: g % 7 + 1 for g in range(40)}
