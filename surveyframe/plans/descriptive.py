@@ -185,6 +185,28 @@ def regional_monthly(core: DataFrame) -> DataFrame:
     )
 
 
+def weighted_regional_monthly(core: DataFrame) -> DataFrame:
+    """Survey-weighted employment rate per region and reference month.
+
+    ``rate`` is the weighted rate, so the series can feed the same keyed
+    forecasting as the unweighted one; ``weighted_rows`` counts the rows with
+    a positive weight behind it. A month whose rows carry no positive weight
+    has no estimate and is left out, so gap filling carries the last one.
+    """
+    base = core.where(F.col("REF_DATE").isNotNull() & F.col("REGION_CODE").isNotNull())
+    cells = rates.weighted_rate_by(
+        base, ["REGION_CODE", F.trunc("REF_DATE", "month").alias("month")], employed(), F.col("WEIGHT")
+    )
+    return cells.where(F.col("weighted_rate").isNotNull()).select(
+        "REGION_CODE", "month", "weighted_rows", F.col("weighted_rate").alias("rate")
+    )
+
+
+def weighted_regional_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey-weighted employment rate per region and reference month, gaps not filled."""
+    return weighted_regional_monthly(_core(spark, data_dir))
+
+
 def regional_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment rate per region and reference month, gaps not filled."""
     return regional_monthly(_core(spark, data_dir))
@@ -363,6 +385,15 @@ REGIONAL_MONTHLY_RATES_SQL = (
     "WHERE REF_DATE IS NOT NULL AND REGION_CODE IS NOT NULL GROUP BY ALL"
 )
 
+WEIGHTED_REGIONAL_MONTHLY_RATES_SQL = (
+    f"WITH {CORE_CTE_SQL}, cells AS (SELECT REGION_CODE, CAST(date_trunc('month', REF_DATE) AS DATE) AS month, "
+    "COUNT(CASE WHEN WEIGHT > 0 THEN 1 END) AS weighted_rows, "
+    f"100.0 * SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT * {EMPLOYED_SQL} END) "
+    "/ NULLIF(SUM(CASE WHEN WEIGHT > 0 THEN WEIGHT END), 0) AS rate FROM core "
+    "WHERE REF_DATE IS NOT NULL AND REGION_CODE IS NOT NULL GROUP BY ALL) "
+    "SELECT * FROM cells WHERE rate IS NOT NULL"
+)
+
 MONTHLY_EMPLOYMENT_RATE_SQL = (
     f"WITH {CORE_CTE_SQL} SELECT CAST(date_trunc('month', REF_DATE) AS DATE) AS month, COUNT(*) AS rows, "
     "100.0 * SUM(CASE WHEN LABOUR_STATUS IN ('1', '4') THEN 1 ELSE 0 END) / COUNT(*) AS rate "

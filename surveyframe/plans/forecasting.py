@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from surveyframe import presets
 from surveyframe.operators import forecast as fc
 from surveyframe.plans.core import CORE_CTE_SQL, EMPLOYED_SQL, SurveyInputs
-from surveyframe.plans.descriptive import annual_rates, monthly_rates_from_raw, regional_monthly
+from surveyframe.plans.descriptive import annual_rates, monthly_rates_from_raw, regional_monthly, weighted_regional_monthly
 from surveyframe.sources.sinks import job_folder, write_table
 
 REGION = ["REGION_CODE"]
@@ -131,6 +131,18 @@ def regional_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_backtest(spark, paths, REGION)
 
 
+def weighted_regional_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24-month forecast with a 95% interval for every region, fitted to survey-weighted monthly rates.
+
+    The same candidates, choice and persistence fallback as the unweighted
+    forecast, on the population estimate instead of the sample rate.
+    """
+    out = job_folder(spark, "weighted_regional_rate_forecast", data_dir)
+    series = weighted_regional_monthly(SurveyInputs.from_folder(spark, data_dir).core()).select("REGION_CODE", "month", "rate")
+    paths = forecast_job(spark, series, REGION, out)
+    return spark.read.parquet(paths["forecast"]).select("REGION_CODE", "month", "forecast", "lower", "upper", "method")
+
+
 def national_forecast(series: DataFrame) -> DataFrame:
     """Choose among the eight candidates on one national monthly series and forecast 24 months."""
     cands = candidate_table(series, [])

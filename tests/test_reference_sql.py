@@ -28,6 +28,10 @@ CASES = {
         descriptive.WEIGHTED_EMPLOYMENT_RATE_BY_REGION_YEAR_SQL,
     ),
     "regional_monthly_rates": (descriptive.regional_monthly_rates, descriptive.REGIONAL_MONTHLY_RATES_SQL),
+    "weighted_regional_monthly_rates": (
+        descriptive.weighted_regional_monthly_rates,
+        descriptive.WEIGHTED_REGIONAL_MONTHLY_RATES_SQL,
+    ),
     "monthly_employment_rate": (descriptive.monthly_employment_rate, descriptive.MONTHLY_EMPLOYMENT_RATE_SQL),
     "status_share_by_year": (descriptive.status_share_by_year, descriptive.STATUS_SHARE_BY_YEAR_SQL),
     "weighted_status_share_by_year": (
