@@ -12,7 +12,6 @@ their product, memory with the block sizes only.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ CANDIDATE_BLOCK = 4096  # vectors in a block, on average
 QUERY_BLOCK = 1024
 QUERY_SLICE = 64  # queries whose scores are held at once
 LAST = -np.iinfo(np.int64).max
-PACKED = "block int, ids binary, vectors binary, width int"
+PACKED = "block int, ids binary, vectors binary"
 
 
 def integer_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -49,9 +48,9 @@ def packed_blocks(vectors: DataFrame, size: int, rows: int) -> DataFrame:
             row[: len(values)] = values
         ids = table.column("id").to_numpy().astype(np.int64)
         order = np.argsort(ids, kind="stable")
-        columns = [[table.column("block")[0].as_py()], [ids[order].tobytes()], [dense[order].tobytes()], [width]]
-        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.int32())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["block", "ids", "vectors", "width"])
+        columns = [[table.column("block")[0].as_py()], [ids[order].tobytes()], [dense[order].tobytes()]]
+        kinds = (pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["block", "ids", "vectors"])
 
     blocked = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     return blocked.groupBy("block").applyInArrow(pack, PACKED)
@@ -59,14 +58,14 @@ def packed_blocks(vectors: DataFrame, size: int, rows: int) -> DataFrame:
 
 def accumulate(queries: np.ndarray, postings: list[tuple[int, np.ndarray, np.ndarray]], rows: int) -> np.ndarray:
     """Scores of all ``rows`` candidates (first axis) for each query, one term after the other."""
-    scores = np.zeros((rows, len(queries)), np.int64)
+    scores = np.zeros((rows, len(queries)), queries.dtype)
+    added = np.empty_like(scores)
     for term, held, values in postings:
         weights = queries[:, term]
-        if weights.any():
-            if len(held) == rows:
-                scores += values[:, None] * weights
-            else:
-                scores[held] += values[:, None] * weights
+        if len(held) == rows:
+            scores += np.multiply(values[:, None], weights, out=added)
+        elif weights.any():
+            scores[held] += np.multiply(values[:, None], weights, out=added[: len(held)])
     return scores
 
 
@@ -74,13 +73,16 @@ def best_of_block(queries: tuple, candidates: tuple, k: int) -> tuple[np.ndarray
     """Query ids, candidate ids and scores of each query's ``k`` best in one block, ties to the smaller id."""
     (query_ids, query_rows), (ids, rows) = queries, candidates
     width = min(query_rows.shape[1], rows.shape[1])
+    largest = float(np.abs(query_rows).max(initial=0)) * float(np.abs(rows).max(initial=0)) * width
+    if largest < 2**31:  # no sum can leave 32 bits, which take half the time
+        query_rows, rows = query_rows.astype(np.int32), rows.astype(np.int32)
     postings = [(t, held, rows[held, t]) for t in range(width) if len(held := np.flatnonzero(rows[:, t]))]
     out = []
     for at in range(0, len(query_ids), QUERY_SLICE):
         own = query_ids[at : at + QUERY_SLICE]
         scores = accumulate(query_rows[at : at + QUERY_SLICE], postings, len(ids)).T
         # Candidates stand in order of their id, so position breaks ties; a query's own row comes last of all.
-        order = scores * len(ids) - np.arange(len(ids))
+        order = scores.astype(np.int64) * len(ids) - np.arange(len(ids))
         order[own[:, None] == ids] = LAST
         top = np.argpartition(-order, k - 1, axis=1)[:, :k] if k < len(ids) else np.tile(np.arange(len(ids)), (len(own), 1))
         found = np.take_along_axis(order, top, 1) != LAST
@@ -99,24 +101,21 @@ def search(spark: SparkSession, queries: DataFrame, candidates: DataFrame, k: in
     queries, candidates = written(spark, queries, "queries"), written(spark, candidates, "candidates")
     left = written(spark, packed_blocks(queries, QUERY_BLOCK, queries.count()), "query-blocks")
     right = written(spark, packed_blocks(candidates, CANDIDATE_BLOCK, candidates.count()), "candidate-blocks")
-    blocks = [row.block for row in left.select("block").collect()]
-    # Each query block meets each candidate block in a task of its own row.
-    meetings = right.withColumn("with", F.explode(F.lit(blocks).cast("array<int>"))).repartition("with", "block")
-    meetings = meetings.join(left.toDF("with", "query_ids", "query_vectors", "query_width"), "with")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def arrays(ids: pa.Scalar, vectors: pa.Scalar, width: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-            held = np.frombuffer(ids.as_py(), np.int64)
-            return held, np.frombuffer(vectors.as_py(), np.int64).reshape(len(held), width.as_py())
-
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                own = arrays(row["query_ids"], row["query_vectors"], row["query_width"])
-                found = best_of_block(own, arrays(row["ids"], row["vectors"], row["width"]), k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
-
-    found = meetings.mapInArrow(run, "query_id long, vec_id long, score long")
+    # Each query block meets each candidate block in a group of two rows.
+    asked, held = ([row.block for row in side.select("block").collect()] for side in (left, right))
+    left = left.withColumnRenamed("block", "asked").withColumn("held", F.explode(F.lit(held).cast("array<int>")))
+    right = right.withColumnRenamed("block", "held").withColumn("asked", F.explode(F.lit(asked).cast("array<int>")))
+
+    def arrays(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(packed.column("ids")[0].as_py(), np.int64)
+        return ids, np.frombuffer(packed.column("vectors")[0].as_py(), np.int64).reshape(len(ids), -1)
+
+    def meet(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        found = best_of_block(arrays(queries), arrays(candidates), k)
+        return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
+
+    meetings = left.groupBy("asked", "held").cogroup(right.groupBy("asked", "held"))
+    found = meetings.applyInArrow(meet, "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "vec_id", "score")
