@@ -13,6 +13,7 @@ reported files count, so a lost or repeated task leaves no false data behind.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -33,7 +34,8 @@ SEEK_FRAME, IDS_FRAME = 0x184D2A5E, 0x184D2A50  # skippable frames of the seek t
 SEEK_FOOTER = 0x8F92EAB1
 CHECKSUMS = 0x80  # flag of a seek table with a checksum per frame
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-CACHED_PIECES = 500_000
+CACHED_PIECES = 600_000
+STOPS = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \t-\r]|\Z)")
 
 
 class PieceEncoder(dict):
@@ -51,16 +53,38 @@ class PieceEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         if len(self) > CACHED_PIECES:
             self.clear()
-        cut = [(text or "").encode().split() for text in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self})
-        found = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        self.update((piece, np.array(own.ids, "<u4").tobytes()) for piece, own in zip(new, found))
+        cut = [self.pieces(text or "") for text in texts]
+        self.learn(list({piece for pieces in cut for piece in pieces if piece not in self}))
         return [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
 
+    def pieces(self, text: str) -> list[bytes]:
+        """Parts of a text between which no token reaches: what lies between white space, without a last full stop
+        or comma after a letter. Letter case makes no difference, except in the names of special tokens."""
+        raw = text.encode()
+        return STOPS.sub(rb" \1", raw if b"<|" in raw else raw.lower()).split()
+
+    def learn(self, new: list[bytes]) -> None:
+        """Encode pieces and add them to the table."""
+        texts = [piece.decode() for piece in new]
+        # A piece of letters is one word, whose last token is marked; so many can be encoded as one text.
+        words = [i for i, text in enumerate(texts) if text.isalpha()]
+        ids = self.tokenizer.encode_batch_fast([" ".join(texts[i] for i in words)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            raw, cuts = ids.tobytes(), (4 * ends).tolist()
+            self.update((new[i], raw[a:b]) for i, a, b in zip(words, [0, *cuts], cuts))
+        rest = [i for i, piece in enumerate(new) if piece not in self]
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        self.update((new[i], np.array(own.ids, "<u4").tobytes()) for i, own in zip(rest, found))
+
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
@@ -170,7 +194,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("first_doc", "file").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(files.sparkSession.sparkContext.defaultParallelism, "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
