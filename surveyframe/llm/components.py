@@ -45,9 +45,11 @@ def banded_components(
     ``confirm`` takes distinct pairs (``a`` < ``b``) and returns those that hold.
     Writing out all pairs of a key would take quadratic space, so the first round
     tries every id only with the least and the greatest id of its keys, which
-    joins most of a group. The second round tries the pairs that can still join
-    two components: ids outside their key's main component, with all ids of that
-    key in other components. No link that could change a component is left out.
+    joins most of a group. The second tries ids outside their key's main component
+    with one random member of it per key, so that an id meets many members over
+    its keys. The last tries every pair that can still join two components: the
+    ids left outside, with all ids of that key in other components. No link that
+    could change a component is left out.
     """
     ends = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = written(spark, bands.join(ends, "key"), "shared-bands")
@@ -56,13 +58,27 @@ def banded_components(
     links = written(spark, confirm(pairs), "confirmed")
     found = connected_components(spark, links)
 
-    placed = shared.select("key", "id").join(found, "id", "left")
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
-    main = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = main.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = written(spark, placed.join(main.where("parts > 1").drop("parts"), "key"), "split-bands")
+    split = divided(spark, shared, found)
+    drawn = split.where("component = main").groupBy("key").agg(F.min_by("id", F.xxhash64("key", "id")).alias("drawn"))
+    more = split.where("component <> main").join(drawn, "key")
+    more = more.select(F.least("id", "drawn").alias("a"), F.greatest("id", "drawn").alias("b")).distinct()
+    tried = written(spark, pairs.union(more.join(pairs, ["a", "b"], "left_anti")), "tried")
+    links = written(spark, links.union(confirm(tried.join(pairs, ["a", "b"], "left_anti"))), "confirmed")
+    found = connected_components(spark, links)
+
+    split = divided(spark, shared, found)
     outside = split.where("component <> main").select("key", F.col("id").alias("x"), F.col("component").alias("own"))
     rest = outside.join(split, "key").where("component <> own AND (component = main OR x < id)")
     rest = rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    rest = rest.join(pairs, ["a", "b"], "left_anti")
-    return connected_components(spark, links.union(confirm(rest)))
+    return connected_components(spark, links.union(confirm(rest.join(tried, ["a", "b"], "left_anti"))))
+
+
+def divided(spark: SparkSession, shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of keys whose ids lie in several components, with their own and the key's ``main`` (largest) component."""
+    placed = shared.select("key", "id").join(found, "id", "left")
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
+    main = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = main.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")
+    )
+    return written(spark, placed.join(main.where("parts > 1").drop("parts"), "key"), "split-bands")
