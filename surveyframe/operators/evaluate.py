@@ -188,7 +188,7 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "probability
     def rate(c: str, d: int) -> Column:
         return (F.col(c) / F.lit(d)) if d > 0 else F.lit(None).cast("double")
 
-    first = scored.sparkSession.createDataFrame([(0, None, 0.0 if n else None, 0.0 if p else None)], "step int, threshold double, fpr double, tpr double")
+    first = scored.sparkSession.createDataFrame([(0, None, 0.0, 0.0)], "step int, threshold double, fpr double, tpr double")
     body = cum.select("step", "threshold", rate("cum_neg", n).alias("fpr"), rate("cum_pos", p).alias("tpr"))
     return first.unionByName(body)
 

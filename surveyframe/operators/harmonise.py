@@ -25,9 +25,6 @@ from surveyframe.functions.columns import (
     sql_to_number,
 )
 
-# A mapping table is configuration, not data; refuse anything this large.
-MAX_MAPPING_ROWS = 10_000
-
 _SQL_TYPES = {"number": "double", "code": "string", "date": "date"}
 
 
@@ -85,12 +82,9 @@ def mapping_spec(variable_map: DataFrame, **options) -> MappingSpec:
             F.col("value_kind"),
             F.col("protected").cast("boolean").alias("protected"),
         )
-        .limit(MAX_MAPPING_ROWS + 1)
+        .distinct()  # repeated rows are copies
         .collect()
     )
-    rows = list({tuple(r): r for r in rows}.values())  # repeated rows are copies
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError("variable_map is too large to be a mapping spec")
     by_name: dict[str, list] = {}
     for r in rows:
         by_name.setdefault(r["canonical"], []).append(r)

@@ -404,19 +404,21 @@ def importance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- comparison
 
 
-SUITABILITY = {
-    "ARIMA": "Suited to short aggregate rate series; ignores respondent-level covariates.",
-    "Ridge": "Transparent linear baseline for weekly pay; misses non-linear effects.",
-    "Random Forest": "Captures non-linear pay effects and interactions; less transparent.",
-}
+def suitability(r2: float | None) -> str:
+    """What a pay model gains over predicting the mean pay of the test rows for everyone."""
+    if r2 is None:
+        return "not comparable with a constant prediction"
+    side = "below" if r2 > 0 else "above"
+    return f"squared error {abs(r2):.1%} {side} that of a constant prediction"
 
 
 def comparison(spark: SparkSession, arima_mae: float | None, pay_scored: dict[str, DataFrame]) -> DataFrame:
     """The comparison table from the annual backtest MAE and the scored test rows of each pay model."""
-    rows = [("ARIMA", "employment rate", arima_mae, None, None, SUITABILITY["ARIMA"])]
+    fit = "no held-out years" if arima_mae is None else f"off by {arima_mae:.2f} on average in held-out years"
+    rows = [("ARIMA", "employment rate", arima_mae, None, None, fit)]
     for label in ("Ridge", "Random Forest"):
         m = evaluate.regression_metrics(pay_scored[label]).first()
-        rows.append((label, "weekly pay", m["mae"], m["rmse"], m["r2"], SUITABILITY[label]))
+        rows.append((label, "weekly pay", m["mae"], m["rmse"], m["r2"], suitability(m["r2"])))
     return spark.createDataFrame(rows, "model string, target string, mae double, rmse double, r2 double, suitability string")
 
 

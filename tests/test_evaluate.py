@@ -43,6 +43,11 @@ def test_roc_curve_points(spark):
     ]
 
 
+def test_roc_curve_starts_at_zero_without_a_class(spark):
+    curve = evaluate.roc_curve(_scored(spark, [(1, 1, 0.5)])).orderBy("step").collect()
+    assert [tuple(r) for r in curve] == [(0, None, 0.0, 0.0), (1, 0.5, None, 1.0)]
+
+
 def test_auc_half_when_scores_equal_and_null_without_a_class(spark):
     same = [(1, 1, 0.5), (0, 1, 0.5), (0, 1, 0.5)]
     assert evaluate.roc_auc(_scored(spark, same)).first()["auc"] == 0.5
