@@ -37,10 +37,16 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         edges = small.union(lowest).distinct()
 
 
+def shared_bands(spark: SparkSession, bands: DataFrame) -> DataFrame:
+    """Rows of ``bands`` (``key``, ``id``) whose key several ids share, with the key's least and greatest id."""
+    ends = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return written(spark, bands.join(ends, "key"), "shared-bands")
+
+
 def banded_components(
-    spark: SparkSession, bands: DataFrame, confirm: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, shared: DataFrame, confirm: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Components of ids under confirmed links between ids that share a key of ``bands`` (``key``, ``id``).
+    """Components of ids under confirmed links between ids that share a key of ``shared`` (see ``shared_bands``).
 
     ``confirm`` takes distinct pairs (``a`` < ``b``) and returns those that hold.
     Writing out all pairs of a key would take quadratic space, so the first round
@@ -51,8 +57,6 @@ def banded_components(
     ids left outside, with all ids of that key in other components. No link that
     could change a component is left out.
     """
-    ends = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = written(spark, bands.join(ends, "key"), "shared-bands")
     pairs = shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b"))
     pairs = pairs.union(shared.where("id > low AND id < high").select("id", "high")).distinct()
     links = written(spark, confirm(pairs), "confirmed")

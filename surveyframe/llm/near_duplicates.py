@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.llm.common import map_batches, read_documents, written
-from surveyframe.llm.components import banded_components
+from surveyframe.llm.components import banded_components, shared_bands
 from surveyframe.llm.shingles import BUCKETS, band_keys, estimated_similarity, registers, shingle_sets
 
 BANDS, BAND_ROWS = 36, 7
@@ -104,8 +104,8 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85
     classes = sketches.where("digest IS NOT NULL").groupBy("digest")
     classes = written(spark, classes.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "classes")
     firsts = sketches.join(classes.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    bands = written(spark, band_rows(firsts), "bands")
-    members = bands.join(bands.groupBy("key").count().where("count > 1"), "key", "left_semi").select("id").distinct()
+    bands = shared_bands(spark, written(spark, band_rows(firsts), "bands"))
+    members = bands.select("id").distinct()
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL")
     texts = written(
         spark,
