@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from surveyframe.llm.components import banded_components, shared_bands
 from surveyframe.llm.shingles import BUCKETS, band_keys, estimated_similarity, registers, shingle_sets
 
 BANDS, BAND_ROWS = 36, 7
+BLOCK = 512  # texts, on average, in each of the two blocks compared at once
+COLUMNS = 4096  # shingles counted at once in such a comparison
 DEVIATIONS = 5  # standard errors below the threshold from which an estimate rules a pair out
 
 
@@ -91,6 +94,54 @@ def similar_texts(pairs: DataFrame, percent: int) -> DataFrame:
     return map_batches(pairs, lambda: similar, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two different sets, as products of their membership matrix, some columns at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        member = np.zeros((len(sets), COLUMNS), np.float32)
+        member[owner[low:high], column[low:high] - start] = 1
+        common += member @ member.T
+    return common
+
+
+def links_in_blocks(groups: DataFrame, percent: int) -> DataFrame:
+    """Links between components inside each key of ``groups`` (``key``, ``n``, ``id``, ``component``, ``text``).
+
+    The ids of a key are dealt into blocks of bounded size and every two blocks
+    meet in one task, so that all pairs are compared on their full shingle sets
+    but only links leave the task: for each id one to every other component.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = groups.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
+    dealt = dealt.withColumn("other", F.explode(others)).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "text"
+    )
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, component = group["id"].to_numpy(), group["component"].to_numpy()
+        sets = shingle_sets(group["text"].tolist())
+        common, sizes = common_shingles(sets), np.array([len(own) for own in sets])
+        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        linked &= component[:, None] != component
+        found = [
+            (ids[x], ids[partners[at]])
+            for x in np.flatnonzero(linked.any(1))
+            for partners in [np.flatnonzero(linked[x])]
+            for at in np.unique(component[partners], return_index=True)[1]
+        ]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return dealt.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
     """Component of every row of ``docs`` (``doc_id``, ``text``) under links of at least ``percent`` similarity.
 
@@ -125,7 +176,10 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85
         near = beside(beside(close_sketches(sized, percent), "b", "text"), "a", "text")
         return similar_texts(near.select("a", "b", "text_a", "text_b"), percent).distinct()
 
-    found = banded_components(spark, bands, confirm)
+    def compare_wide(groups: DataFrame) -> DataFrame:
+        return written(spark, links_in_blocks(groups.join(texts.select("id", "text"), "id"), percent), "wide-links")
+
+    found = banded_components(spark, bands, confirm, compare_wide)
     moved = classes.join(found, "id", "left").where("copies > 1 OR component < id")
     moved = moved.select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(moved, "digest", "left").select(
