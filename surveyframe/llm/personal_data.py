@@ -42,10 +42,12 @@ CUES = {
     "api_key": "assigned", "apikey": "assigned", "AKIA": "key", "ASIA": "key",
 }
 SCHEMES = ("http://", "https://", "ftp://")
-LABELLED = re.compile(r"[A-Za-z_]*+(?: (?:no\.?|number|nr\.?|id))?[ ]?[:=#]?[ ]?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
-ASSIGNED = re.compile(r"[A-Za-z_]*+[\"']?[ ]?[:=][ ]?[\"']?([^\s\"',;]{6,256})")
+WORD_END = re.compile(r"[A-Za-z_]*+")
+LABELLED = re.compile(r"(?: (?:no\.?|number|nr\.?|id))?[ ]?[:=#]?[ ]?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+ASSIGNS = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?")
+VALUE = re.compile(r"([^\s\"',;]{6,}+)")
 ACCESS_KEY = re.compile(r"([A-Z0-9]{20})(?![A-Za-z0-9])")
-USER_URL = re.compile(r"[a-z]++://[^\s/@:\"'<>]{1,128}:[^\s/@\"'<>]{1,128}@[^\s\"'<>]++")
+USER_URL = re.compile(r"[a-z]++://[^\s/@:\"'<>]++:[^\s/@\"'<>]++@[^\s\"'<>]++")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -121,6 +123,7 @@ def find_spans(text: str | None) -> tuple[dict[str, list[tuple[int, int]]], dict
     if not text:
         return base, more
     after = dict.fromkeys((*KINDS, *EXTRA_KINDS), 0)  # where the search of each kind goes on
+    read = {"labelled": 0, "assigned": 0, "value": 0}  # how far words and values without a find were read
     for last, (anchor, length) in anchors().iter(text):
         at = last - length + 1
         if anchor == "digit":
@@ -151,12 +154,23 @@ def find_spans(text: str | None) -> tuple[dict[str, list[tuple[int, int]]], dict
             if at >= after["url"] and (run := USER_URL.match(text, at)):
                 more["url"].append(run.span())
                 after["url"] = run.end()
-        elif at >= after["account"]:
-            start = at if anchor == "key" else last + 1
-            run = {"labelled": LABELLED, "assigned": ASSIGNED, "key": ACCESS_KEY}[anchor].match(text, start)
-            if run and any(c.isdigit() for c in run.group(1)) and not (at and text[at - 1].isalnum()):
+        elif at >= after["account"] and not (at and text[at - 1].isalnum()):
+            if anchor == "key":
+                run = ACCESS_KEY.match(text, at)
+            elif last < read[anchor]:  # an earlier cue of the same word had the same text after it
+                continue
+            else:
+                read[anchor] = end = WORD_END.match(text, last + 1).end()
+                if anchor == "labelled":
+                    run = LABELLED.match(text, end)
+                else:
+                    sign = ASSIGNS.match(text, end)
+                    run = VALUE.match(text, sign.end()) if sign and sign.end() >= read["value"] else None
+            if run and any(c.isdigit() for c in run.group(1)):
                 more["account"].append(run.span(1))
                 after["account"] = run.end()
+            elif run and anchor == "assigned":
+                read["value"] = run.end()  # no digits up to here, so none in a value that starts within
     return base, more
 
 

@@ -49,6 +49,16 @@ def test_further_kinds_and_masking():
     assert mask(text) == "see <url> and password=<account>, or write to <email>"
 
 
+def test_long_secrets_are_masked_whole():
+    token, user = "ey1J." * 200, "u" * 300  # made up
+    assert mask(f"token={token} end") == "token=<account> end"
+    assert mask(f"see https://{user}:{token}@host.example/x end") == "see <url> end"
+    assert mask("password=mytoken: abc123xyz") == "password=mytoken: abc123xyz"
+    assert mask("password=my_token: abc123xyz") == "password=my_token: <account>"
+    for piece in ("token=", "token_", "secret:x", "https://a:", "account_"):
+        assert mask(piece * 100_000) == piece * 100_000
+
+
 def test_odd_rows(spark):
     long_text = "1" * 200_000 + " a@b.org"
     texts = [None, "", "a@b.org", "a@b.org", long_text]
