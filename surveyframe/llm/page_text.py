@@ -20,8 +20,9 @@ from surveyframe.llm.common import map_texts
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.DOTALL
 )
-HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
-HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|\btype\s*=\s*[\"']?hidden", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/=>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>][^\s>]*+)))?+")
+MAY_HIDE = re.compile("hidden|none|collapse", re.IGNORECASE)  # every way to hide an element has one of these words
+HIDDEN_STYLE = re.compile(r"(?:^|[;/])\s*+(?:display\s*+:\s*+none|visibility\s*+:\s*+(?:hidden|collapse))\b", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +52,22 @@ ENDS_HEAD = BLOCKS | frozenset("a b i em strong span img br".split())
 SCOPES = frozenset("table td th caption html".split())  # a paragraph outside stays open inside these
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated attribute the first counts, and one without a value has an empty one."""
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape("".join(value)))
+    return values
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's own attributes hide it."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = attribute_values(attributes)
+    return "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
+
+
 @dataclass
 class Flow:
     """Lines of one box: the page or a table cell."""
@@ -138,9 +155,7 @@ class PageLayout:
                     self.close_from(at)
         elif name in BLOCKS and self.named.get("p"):
             self.close("p", SCOPES)
-        hides = name in UNSEEN or bool(
-            attributes and (HIDDEN_MARK.search(attributes) or "style" in attributes.lower() and HIDDEN_STYLE.search(attributes))
-        )
+        hides = name in UNSEEN or is_hidden(attributes)
         if not self.hidden and not hides:
             self.show_start(name, attributes)
         if name not in VOID:
@@ -156,7 +171,7 @@ class PageLayout:
             flow.end_line()
             flow.gap |= name in APART and not (name in ("ul", "ol") and self.lists)
         if name in ("ul", "ol", "menu"):
-            first = re.search(r"\bstart\s*=\s*[\"']?(\d{1,9})", attributes)
+            first = re.match(r"\s*(\d{1,9})", attribute_values(attributes).get("start", ""))
             self.lists.append(int(first.group(1)) if first else 1) if name == "ol" else self.lists.append(None)
             flow.indent += 1
         elif name == "li" and self.lists:

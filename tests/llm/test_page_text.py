@@ -20,6 +20,9 @@ from surveyframe.llm.page_text import extract_pages, page_layout
         ("a<br>b</i></div>c<!-- x > y -->d", "a\nbcd"),
         ("&lt;b&gt; &eacute;&#8212;", "<b> é—"),
         ("<ul><li>a<ul><li>b</ul></ul>", "- a\n  - b"),
+        ("<article data-title='10 hidden gems'><a title=\"the hidden valley\">a</a></article>", "a"),
+        ("<div class='menu hidden md:block'>a</div><div data-style='display:none'>b</div>", "a\nb"),
+        ("<p HIDDEN>a</p><p hidden=''>b</p><p style=\"color:red; Visibility : hidden\">c</p><p style=display:none>d</p>e", "e"),
     ],
 )
 def test_layout(page, text):
@@ -29,6 +32,7 @@ def test_layout(page, text):
 def test_deep_and_broken_pages_end():
     assert page_layout("<div>" * 50_000 + "x") == "x"
     assert page_layout("<a " * 50_000) is not None
+    assert page_layout("<a " + "hidden" * 50_000 + " = " * 50_000 + ">x") == "x"
 
 
 def test_odd_rows(spark):
