@@ -28,9 +28,11 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noembed noframes xmp iframe".split())
 UNSEEN = frozenset(
-    "head script style title template noscript iframe noembed noframes datalist object audio video canvas svg math"
-    " select textarea".split()
+    "head script style title template noscript iframe noembed noframes datalist object audio video canvas".split()
 )
+# Inside drawings and formulas a tag may close itself, and further elements are not drawn.
+FOREIGN = frozenset({"svg", "math"})
+FOREIGN_UNSEEN = frozenset("desc metadata defs annotation annotation-xml".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = APART | frozenset(
     "html body address article aside details summary dialog dd div dt fieldset figcaption footer form header hgroup li"
@@ -47,8 +49,9 @@ IMPLIED_ENDS = {
     "tbody": (frozenset({"thead", "tbody", "tfoot", "caption"}), frozenset({"table"})),
     "tfoot": (frozenset({"thead", "tbody", "caption"}), frozenset({"table"})),
     "body": (frozenset({"head"}), frozenset({"html"})),
+    "option": (frozenset({"option"}), frozenset({"select", "datalist"})),
 }
-ENDS_HEAD = BLOCKS | frozenset("a b i em strong span img br".split())
+ENDS_HEAD = BLOCKS | FOREIGN | frozenset("a b i em strong span img br select textarea".split())
 SCOPES = frozenset("table td th caption html".split())  # a paragraph outside stays open inside these
 
 
@@ -81,6 +84,9 @@ class Flow:
 
     def text(self, text: str, kept: bool) -> None:
         if kept:
+            if self.space and self.parts:
+                self.put(" ")
+            self.space = False
             first, *rest = text.split("\n")
             self.put(first)
             for line in rest:
@@ -143,7 +149,13 @@ class PageLayout:
         self.lists: list[int | None] = []  # the next number, None for bullets
         self.tables: list[list[list[str]]] = []
 
-    def start(self, name: str, attributes: str) -> None:
+    def in_foreign(self) -> bool:
+        """Whether the next tag is part of a drawing or formula, not of a page embedded in one."""
+        depth = self.named.get("svg", 0) + self.named.get("math", 0)
+        return depth > self.named.get("foreignobject", 0)
+
+    def start(self, name: str, attributes: str) -> bool:
+        """Open an element; returns whether it stays open."""
         if self.named.get("head") and name in ENDS_HEAD:
             self.close("head")
         if name in IMPLIED_ENDS:
@@ -155,13 +167,18 @@ class PageLayout:
                     self.close_from(at)
         elif name in BLOCKS and self.named.get("p"):
             self.close("p", SCOPES)
-        hides = name in UNSEEN or is_hidden(attributes)
+        foreign = name in FOREIGN or self.in_foreign()
+        if foreign and name not in VOID and attributes.endswith("/"):
+            return False
+        hides = name in UNSEEN or foreign and name in FOREIGN_UNSEEN or is_hidden(attributes)
         if not self.hidden and not hides:
             self.show_start(name, attributes)
-        if name not in VOID:
-            self.open.append((name, hides))
-            self.named[name] = self.named.get(name, 0) + 1
-            self.hidden += hides
+        if name in VOID:
+            return False
+        self.open.append((name, hides))
+        self.named[name] = self.named.get(name, 0) + 1
+        self.hidden += hides
+        return True
 
     def show_start(self, name: str, attributes: str) -> None:
         flow = self.flows[-1]
@@ -178,8 +195,10 @@ class PageLayout:
             number = self.lists[-1]
             flow.marker = "- " if number is None else f"{number}. "
             self.lists[-1] = number if number is None else number + 1
-        elif name == "pre":
+        elif name in ("pre", "textarea"):
             self.kept += 1
+        elif name == "text" and self.named.get("svg"):  # each stands at a place of its own
+            flow.space = True
         elif name == "table":
             self.tables.append([])
         elif name == "tr" and self.tables:
@@ -197,8 +216,10 @@ class PageLayout:
             flow.indent -= 1
         elif name == "li":
             flow.marker = ""
-        elif name == "pre":
+        elif name in ("pre", "textarea"):
             self.kept -= 1
+        elif name == "text" and self.named.get("svg"):
+            flow.space = True
         elif name in ("td", "th") and self.tables and len(self.flows) > 1:
             text = self.flows.pop().done()
             if not self.tables[-1]:
@@ -248,10 +269,11 @@ def page_layout(page: str | None) -> str:
             if found.group(1):
                 layout.close(name, frozenset({"table"}) if name not in ("table", "body", "html") else frozenset())
                 continue
-            layout.start(name, found.group(3))
-            if name in RAW:
+            if layout.start(name, found.group(3)) and name in RAW:
                 end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
-                at = end.start() if end else len(page)
+                start, at = at, end.start() if end else len(page)
+                if name == "textarea":
+                    layout.text(page[start:at].removeprefix("\n"))
         elif not found.group().startswith(("<!", "<?")):
             layout.text(found.group())
     layout.text(page[at:])

@@ -23,6 +23,11 @@ from surveyframe.llm.page_text import extract_pages, page_layout
         ("<article data-title='10 hidden gems'><a title=\"the hidden valley\">a</a></article>", "a"),
         ("<div class='menu hidden md:block'>a</div><div data-style='display:none'>b</div>", "a\nb"),
         ("<p HIDDEN>a</p><p hidden=''>b</p><p style=\"color:red; Visibility : hidden\">c</p><p style=display:none>d</p>e", "e"),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "so x=2 holds"),
+        ("<svg><title>t</title><desc>d</desc><text>a</text><text>b</text></svg>", "a b"),
+        ("<div>a<svg/>b<math/>c<svg><title/><desc/><path d='M0'/></svg>d</div>", "abcd"),
+        ("<p>say <textarea>\n<b> &amp;\n  c</textarea></p>", "say <b> &\n  c"),
+        ("<p>pick <select><option>a<option selected>b</select> now</p>", "pick\na\nb\nnow"),
     ],
 )
 def test_layout(page, text):
