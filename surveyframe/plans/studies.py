@@ -51,6 +51,14 @@ def _written_core(inputs: SurveyInputs, writer: StudyWriter) -> DataFrame:
     return core.select(*spec.output_order)
 
 
+def write_segments(writer: StudyWriter, core: DataFrame) -> segments.SegmentSample:
+    """Write the segment of every core row and the segments' profile; returns the scaled rows for further tables."""
+    everyone = segments.segment_sample(core, n=None)
+    labelled = writer.write("kmeans_segments", segments.segments(everyone))
+    writer.write("cluster_profile", segments.profile(labelled))
+    return everyone
+
+
 def explore(writer: StudyWriter, inputs: SurveyInputs, core: DataFrame) -> None:
     """Distributions, group composition, correlation, segments and the projection of the core table."""
     writer.write("column_missingness", profile.missingness(core).select("variable", "missing_pct", "rank"))
@@ -66,11 +74,9 @@ def explore(writer: StudyWriter, inputs: SurveyInputs, core: DataFrame) -> None:
     writer.write("status_share_by_year", descriptive.status_shares(inputs, core))
     writer.write("top_outcome_share_by_year", descriptive.top_outcome_shares(core))
     writer.write("pay_correlation_matrix", stats.correlation_matrix(core, presets.CORRELATION_COLUMNS))
-    sample = segments.segment_sample(core)
-    labelled = writer.write("kmeans_segments", segments.segments(sample))
-    writer.write("cluster_profile", segments.profile(labelled))
-    writer.write("pca_projection", segments.projection(sample))
-    sample.release()
+    everyone = write_segments(writer, core)
+    writer.write("pca_projection", segments.projection(everyone))
+    everyone.release()
 
 
 def explore_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -97,11 +103,9 @@ def annual_study_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     writer.write("status_share_by_year", descriptive.status_shares(inputs, core))
     writer.write("employment_rate_by_region_year", descriptive.regional_rates(inputs, core))
     writer.write("region_year_rate_pivot", descriptive.rate_pivot(inputs, core))
-    sample = segments.segment_sample(core)
-    labelled = writer.write("kmeans_segments", segments.segments(sample))
-    writer.write("cluster_profile", segments.profile(labelled))
-    writer.write("elbow_curve", segments.elbow(sample))
-    sample.release()
+    everyone = write_segments(writer, core)
+    writer.write("elbow_curve", segments.elbow(everyone))
+    everyone.release()
     annual = writer.write("annual_arima", forecasting.annual_table(core))
     backtest = writer.write("annual_rate_backtest", forecasting.backtest_rows(annual))
     writer.write("annual_rate_forecast", forecasting.forecast_rows(annual))
