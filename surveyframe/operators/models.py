@@ -116,6 +116,23 @@ def _training_input(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sized
 
 
+def _training_rows(
+    train: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], cap: int | None, ids: Sequence[str]
+) -> tuple[DataFrame, FeatureSpec, int]:
+    """Persisted rows to fit on, at most ``cap``, the features learned on all of ``train``, and the number of rows."""
+    columns = [*numeric, *categorical, label]
+    if cap is None:
+        data = _training_input(train, columns)
+        spec = fit_features(data, numeric, categorical)
+        return data, spec, spec.rows
+    whole = train.select(*dict.fromkeys([*ids, *columns])).persist(StorageLevel.MEMORY_AND_DISK)
+    spec = fit_features(whole, numeric, categorical)
+    data = _training_input(cap_rows(whole, cap, ids), columns)
+    n = data.count()
+    whole.unpersist()
+    return data, spec, n
+
+
 def _label_indexer(train: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
     indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc").fit(train)
     return indexer.transform(train), list(indexer.labelsArray[0])
@@ -135,17 +152,19 @@ def fit_classifier(
     c: float = 1.0,
     max_iter: int = 400,
     seed: int = 42,
+    cap: int | None = None,
+    ids: Sequence[str] = ("PERSON_ID", "YEAR"),
 ) -> FittedModel:
     """Multinomial logistic regression (``kind='logistic'``) or a Gini random forest (``'forest'``).
 
     The training rows are persisted while the feature statistics, the label
-    index and the model are fitted, so their lineage is evaluated once.
+    index and the model are fitted, so their lineage is evaluated once. With a
+    ``cap``, the model is fitted on that many rows, chosen by seeded hash of
+    ``ids``; the feature statistics always cover all training rows.
     """
-    train = _training_input(train, [*numeric, *categorical, label])
-    spec = fit_features(train, numeric, categorical)
+    train, spec, n = _training_rows(train, label, numeric, categorical, cap, ids)
     indexed, labels = _label_indexer(train.select(*numeric, *categorical, F.col(label).cast("string").alias(label)), label)
     data = assemble(indexed, spec, keep=["_label"])
-    n = spec.rows
     if kind == "logistic":
         est = LogisticRegression(
             featuresCol="features",
@@ -191,17 +210,21 @@ def fit_regressor(
     max_depth: int = 5,
     min_leaf: int = 1,
     seed: int = 42,
+    cap: int | None = None,
+    ids: Sequence[str] = ("PERSON_ID", "YEAR"),
 ) -> FittedModel:
-    """Ridge regression (``kind='ridge'``) or a random forest considering all features at each split."""
-    train = _training_input(train, [*numeric, *categorical, label])
-    spec = fit_features(train, numeric, categorical)
+    """Ridge regression (``kind='ridge'``) or a random forest considering all features at each split.
+
+    ``cap`` and ``ids`` as in :func:`fit_classifier`.
+    """
+    train, spec, n = _training_rows(train, label, numeric, categorical, cap, ids)
     data = assemble(train.select(*numeric, *categorical, F.col(label).cast("double").alias("_label")), spec, keep=["_label"])
     if kind == "ridge":
         sd_y = train.agg(F.stddev_pop(F.col(label).cast("double")).alias("s")).first()["s"] or 1.0
         est = LinearRegression(
             featuresCol="features",
             labelCol="_label",
-            regParam=alpha * sd_y / spec.rows,
+            regParam=alpha * sd_y / n,
             elasticNetParam=0.0,
             standardization=False,
             solver="normal",
@@ -223,7 +246,7 @@ def fit_regressor(
     else:
         raise ValueError(f"unknown regressor {kind!r}")
     try:
-        return FittedModel(est.fit(data), spec, None, spec.rows)
+        return FittedModel(est.fit(data), spec, None, n)
     finally:
         train.unpersist()
 

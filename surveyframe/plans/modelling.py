@@ -1,7 +1,7 @@
 """Models of outcome status, weekly pay and employment, with their preparation and diagnostics.
 
 Each model follows the same recipe: choose the rows, split by year, learn the
-feature preparation on training rows only, cap the training rows by seeded
+feature preparation on all training rows, cap the rows of the fit by seeded
 hash where the study does, fit with MLlib and score the test rows. The jobs
 write predictions once and derive every metric table from that written copy.
 """
@@ -126,9 +126,8 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_outcome_model(split: models.TimeSplit, kind: str) -> models.FittedModel:
     p = presets.OUTCOME_PRESET
     cap = p.linear_row_cap if kind == "logistic" else p.forest.row_cap
-    train = models.cap_rows(split.train, cap)
     return models.fit_classifier(
-        train,
+        split.train,
         p.target,
         p.numeric,
         p.categorical,
@@ -140,6 +139,7 @@ def fit_outcome_model(split: models.TimeSplit, kind: str) -> models.FittedModel:
         c=1.0,
         max_iter=400,
         seed=presets.SEED,
+        cap=cap,
     )
 
 
@@ -231,9 +231,8 @@ def pay_predictions(
     split: models.TimeSplit, preset: presets.ModelPreset, kind: str, extra: Sequence[str] = ()
 ) -> tuple[DataFrame, int]:
     cap = preset.forest.row_cap if kind == "forest" else preset.linear_row_cap
-    train = models.cap_rows(split.train, cap)
     fitted = models.fit_regressor(
-        train,
+        split.train,
         preset.target,
         preset.numeric,
         preset.categorical,
@@ -243,6 +242,7 @@ def pay_predictions(
         max_depth=preset.forest.max_depth,
         min_leaf=preset.forest.min_leaf,
         seed=presets.SEED,
+        cap=cap,
     )
     test = split.test.withColumn("actual", F.col(preset.target))
     scored = models.score_regressor(fitted, test, [*KEEP, *extra, "actual"])
@@ -343,9 +343,8 @@ def employment_rows(core: DataFrame) -> DataFrame:
 def fit_employment(core: DataFrame) -> models.FittedModel:
     p = presets.EMPLOYMENT_PRESET
     rows = employment_rows(core)
-    train = models.cap_rows(rows.where(F.col("YEAR") <= presets.EMPLOYMENT_TRAIN_END), p.forest.row_cap)
     return models.fit_classifier(
-        train,
+        rows.where(F.col("YEAR") <= presets.EMPLOYMENT_TRAIN_END),
         "employed",
         p.numeric,
         p.categorical,
@@ -355,6 +354,7 @@ def fit_employment(core: DataFrame) -> models.FittedModel:
         min_leaf=p.forest.min_leaf,
         subset="sqrt",
         seed=presets.SEED,
+        cap=p.forest.row_cap,
     )
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from surveyframe import presets
 from surveyframe.operators import models
 from surveyframe.operators.features import fit_features
+from surveyframe.plans import modelling
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +92,24 @@ def test_forest_beats_constant(spark, regression_frame):
     assert sum(v for _, _, v in models.feature_importance(fitted)) == pytest.approx(1.0)
 
 
+@pytest.mark.parametrize("fit, label", [(models.fit_regressor, "y"), (models.fit_classifier, "c")])
+def test_capped_fit_learns_features_on_all_rows(spark, regression_frame, fit, label):
+    frame = regression_frame.selectExpr("*", "concat('v', PERSON_ID) AS code")
+    fitted = fit(frame, label, ["x1", "x2"], ["code"], "forest", num_trees=2, max_depth=2, cap=50)
+    assert fitted.train_rows == 50
+    assert fitted.spec == fit_features(frame, ["x1", "x2"], ["code"])
+
+
+def test_capped_plans_learn_features_on_all_rows(spark, monkeypatch):
+    p = presets.OUTCOME_PRESET
+    monkeypatch.setattr(presets, "OUTCOME_PRESET", replace(p, forest=replace(p.forest, num_trees=2, max_depth=2, row_cap=20)))
+    columns = [F.lit(2020).alias("YEAR"), F.col("id").cast("string").alias("PERSON_ID"), (F.col("id") % 2).alias(p.target)]
+    columns += [F.col("id").alias(c) for c in dict.fromkeys([*p.numeric, *p.categorical]) if c != "YEAR"]
+    train = spark.range(60).select(*columns)
+    fitted = modelling.fit_outcome_model(models.TimeSplit(train, train, 2020.0), "forest")
+    assert (fitted.train_rows, fitted.spec.rows) == (20, 60)
+
+
 def test_time_split_falls_back_to_quantile(spark):
     df = spark.createDataFrame([(y,) for y in [2019, 2019, 2020, 2021, 2022, 2023]], "YEAR int")
     split = models.split_by_time(df, "YEAR", 2023, 2024, min_test=1)
