@@ -22,12 +22,13 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.llm.common import map_batches, read_documents
+from surveyframe.llm.common import ROWS_AT_ONCE, map_batches, read_documents
 from surveyframe.llm.ordinal_classifier import logistic, rated_texts
 from surveyframe.llm.shingles import mixed
 
 MAX_LABELLED = 12_000  # labelled texts used for fitting, chosen by hash
 EPOCHS = 3
+COUNTED_BITS = 24
 RATE, DAMPING = 2.0, 1.0  # scale of the learning rates, and how late they start to fall
 L1, L2 = 8.0, 0.1
 TOXIC_FROM = 0.7  # score from which a text is called toxic
@@ -81,6 +82,14 @@ def text_features(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([texts for texts, _ in out]), np.concatenate([own for _, own in out])
 
 
+def feature_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
+    """The distinct features of each text."""
+    of_text, hashes = text_features(texts)
+    order = np.argsort(of_text, kind="stable")
+    each = np.split(hashes[order], np.searchsorted(of_text[order], np.arange(1, len(texts))))
+    return [np.unique(own) for own in each]
+
+
 def fit_ftrl(hashed: Sequence[np.ndarray], toxic: Sequence[int]) -> ToxicityModel:
     """Fit to texts, given as their distinct features, in the stated order.
 
@@ -88,13 +97,15 @@ def fit_ftrl(hashed: Sequence[np.ndarray], toxic: Sequence[int]) -> ToxicityMode
     """
     if not len(hashed):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -35.0)
-    texts = np.repeat(np.arange(len(hashed)), [len(own) for own in hashed])
-    features, places, held = np.unique(np.concatenate(hashed), return_inverse=True, return_counts=True)
-    # A text moves a feature without weight by less than 1, so rarer features could never get past the penalty.
-    enough = held * EPOCHS > L1
-    texts, places = texts[enough[places]], (np.cumsum(enough) - 1)[places[enough[places]]]
-    features = features[enough]
-    places = np.split(places + 1, np.searchsorted(texts, np.arange(1, len(hashed))))
+    # A text moves a feature without weight by less than 1, so rare features could never get past the penalty.
+    # Texts are counted by the first bits of the hash, which may keep a rare feature but drops no other.
+    texts = np.zeros(1 << COUNTED_BITS, np.uint32)
+    shift = np.uint64(64 - COUNTED_BITS)
+    for own in hashed:
+        texts[own >> shift] += 1
+    hashed = [own[texts[own >> shift] * float(EPOCHS) > L1] for own in hashed]
+    features, places = np.unique(np.concatenate(hashed), return_inverse=True)
+    places = np.split(places + 1, np.cumsum([len(own) for own in hashed])[:-1])
     pull, seen = np.zeros(len(features) + 1), np.zeros(len(features) + 1)  # the first is the bias, in every text
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -117,22 +128,17 @@ def fit_ftrl(hashed: Sequence[np.ndarray], toxic: Sequence[int]) -> ToxicityMode
 def train_toxicity(docs: DataFrame, labels: DataFrame, toxic: Column, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit the model to at most ``max_labelled`` documents; ``toxic`` is 1, 0 or null (not used) for a row of ``labels``."""
 
-    def distinct_features(doc_ids: list, texts: list, grades: list) -> list[tuple]:
-        of_text, hashes = text_features(texts)
-        order = np.argsort(of_text, kind="stable")
-        each = np.split(hashes[order], np.searchsorted(of_text[order], np.arange(1, len(texts))))
-        return [(i, np.unique(own).tobytes(), grade) for i, own, grade in zip(doc_ids, each, grades)]
-
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(order=mixed(rows["doc_id"].to_numpy().astype(np.uint64)))
-        rows = rows.sort_values(["order", "grade", "hashed"])
-        model = fit_ftrl([np.frombuffer(own, np.uint64) for own in rows["hashed"]], rows["grade"].tolist())
+        rows = rows.sort_values(["order", "grade", "text"])
+        texts = rows["text"].tolist()
+        hashed = [own for at in range(0, len(texts), ROWS_AT_ONCE) for own in feature_sets(texts[at : at + ROWS_AT_ONCE])]
+        model = fit_ftrl(hashed, rows["grade"].tolist())
         # A row without effect carries the bias even if no feature has a weight.
         found = {"feature": np.append(model.features.view(np.int64), 0), "weight": np.append(model.weights, 0)}
         return pd.DataFrame(found).assign(bias=model.bias)
 
     sample = rated_texts(docs, labels, toxic, max_labelled)
-    sample = map_batches(sample, lambda: distinct_features, "doc_id long, hashed binary, grade int")
     rows = sample.groupBy().applyInPandas(fit, "feature long, weight double, bias double").toPandas()
     if rows.empty:
         return fit_ftrl([], [])
