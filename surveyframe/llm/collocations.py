@@ -33,6 +33,7 @@ from surveyframe.llm.shingles import mixed
 WORDS = 4  # of the longest phrases
 SIEVE_BITS = 1 << 26  # 8 MB in every task, at every size of the corpus
 SIEVE_BLOCK = 1 << 20
+KEY_BITS = 40  # of the hash by which pairs are counted; pairs that share one only pass the sieve more easily
 TEXTS_AT_ONCE = 512
 PAIRS_AT_ONCE = 1 << 22  # pairs combined in a task before they are handed on
 BREAK = b"."  # as a word, the end of a piece; no other word can be it
@@ -78,7 +79,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         held, size = [], 0
         for langs, own in slices(batches):
             _, hashes, real, _ = hashed_words(langs, own)
-            held.append(pair_keys(hashes)[real[:-1] & real[1:]])
+            held.append(pair_keys(hashes)[real[:-1] & real[1:]] % np.uint64(1 << KEY_BITS))
             size += len(held[-1])
             if size >= PAIRS_AT_ONCE:
                 yield combined()
