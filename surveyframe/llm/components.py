@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.llm.common import written
 
-WIDE_KEY = 64  # ids from which a key's pairs are not written out if they can be compared in blocks
+WIDE_KEY = 8  # ids above which a key's pairs are compared in blocks and not written out
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def banded_components(
     spark: SparkSession,
     shared: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
-    compare_wide: Callable[[DataFrame], DataFrame] | None = None,
+    compare_wide: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Components of ids under confirmed links between ids that share a key of ``shared`` (see ``shared_bands``).
 
@@ -63,9 +63,9 @@ def banded_components(
     could change a component is left out.
 
     A group of many ids that are alike, but mostly not enough to be linked, leaves
-    a quadratic number of pairs to that last round. ``compare_wide`` may take the
-    keys of such groups, with the rows of ``divided`` and ``n`` ids per key, and
-    return their links between components without writing the pairs out.
+    a quadratic number of pairs to that last round. ``compare_wide`` therefore takes
+    all keys but the smallest, with the rows of ``divided``, and returns their links
+    between components without writing the pairs out.
     """
     pairs = shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b"))
     pairs = pairs.union(shared.where("id > low AND id < high").select("id", "high")).distinct()
@@ -81,10 +81,9 @@ def banded_components(
     found = connected_components(spark, links)
 
     split = divided(spark, shared, found)
-    if compare_wide:
-        sized = split.join(split.groupBy("key").agg(F.count("*").alias("n")), "key")
-        links = links.union(compare_wide(sized.where(F.col("n") > WIDE_KEY)))
-        split = sized.where(F.col("n") <= WIDE_KEY).drop("n")
+    sized = split.join(split.groupBy("key").agg(F.count("*").alias("n")), "key")
+    links = links.union(compare_wide(sized.where(F.col("n") > WIDE_KEY).drop("n")))
+    split = sized.where(F.col("n") <= WIDE_KEY).drop("n")
     outside = split.where("component <> main").select("key", F.col("id").alias("x"), F.col("component").alias("own"))
     rest = outside.join(split, "key").where("component <> own AND (component = main OR x < id)")
     rest = rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()

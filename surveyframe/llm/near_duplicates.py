@@ -14,6 +14,7 @@ for documents that share a band.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from surveyframe.llm.shingles import BUCKETS, band_keys, estimated_similarity, r
 
 BANDS, BAND_ROWS = 36, 7
 BLOCK = 512  # texts, on average, in each of the two blocks compared at once
+BLOCK_CHARS = 4_000_000  # characters, on average, in such a block
 COLUMNS = 4096  # shingles counted at once in such a comparison
 DEVIATIONS = 5  # standard errors below the threshold from which an estimate rules a pair out
 
@@ -78,12 +80,12 @@ def close_sketches(pairs: DataFrame, percent: int) -> DataFrame:
     return map_batches(pairs, lambda: near, "a long, b long")
 
 
-def similar_texts(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``, ``text_a``, ``text_b``) whose full shingle sets reach the similarity."""
+def similar_texts(pairs: DataFrame, percent: int, sets_of: Callable = shingle_sets) -> DataFrame:
+    """Pairs (``a``, ``b``, ``text_a``, ``text_b``) whose full sets, as ``sets_of`` makes them, reach the similarity."""
 
     def similar(a: list, b: list, left: list, right: list) -> list[tuple]:
         texts = list(dict.fromkeys(left + right))
-        sets = dict(zip(texts, shingle_sets(texts)))
+        sets = dict(zip(texts, sets_of(texts)))
         out = []
         for i, j, x, y in zip(a, b, left, right):
             both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
@@ -108,17 +110,20 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
         member = np.zeros((len(sets), COLUMNS), np.float32)
         member[owner[low:high], column[low:high] - start] = 1
         common += member @ member.T
-    return common
+    return common.astype(np.int64)
 
 
-def links_in_blocks(groups: DataFrame, percent: int) -> DataFrame:
-    """Links between components inside each key of ``groups`` (``key``, ``n``, ``id``, ``component``, ``text``).
+def links_in_blocks(groups: DataFrame, percent: int, sets_of: Callable = shingle_sets) -> DataFrame:
+    """Links between components inside each key of ``groups`` (``key``, ``id``, ``component``, ``text``).
 
-    The ids of a key are dealt into blocks of bounded size and every two blocks
-    meet in one task, so that all pairs are compared on their full shingle sets
-    but only links leave the task: for each id one to every other component.
+    The ids of a key are dealt into blocks, as many as its number of texts and their
+    length ask for, and every two blocks meet in one task, so that all pairs are
+    compared on their full sets but only links leave the task: for each id one to
+    every other component.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    sizes = groups.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("chars") / BLOCK_CHARS)).cast("int")
+    groups = groups.select("key", "id", "component", "text").join(sizes, "key")
     dealt = groups.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
     dealt = dealt.withColumn("other", F.explode(others)).select(
@@ -127,7 +132,7 @@ def links_in_blocks(groups: DataFrame, percent: int) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, component = group["id"].to_numpy(), group["component"].to_numpy()
-        sets = shingle_sets(group["text"].tolist())
+        sets = sets_of(group["text"].tolist())
         common, sizes = common_shingles(sets), np.array([len(own) for own in sets])
         linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
         linked &= component[:, None] != component
