@@ -18,23 +18,28 @@ MAX_CLASSES = 1_000
 
 
 def confusion_matrix(
-    scored: DataFrame, label: str = "label", prediction: str = "prediction", group: Sequence[str] = ()
+    scored: DataFrame,
+    label: str = "label",
+    prediction: str = "prediction",
+    group: Sequence[str] = (),
+    classes: Sequence[object] = (),
 ) -> DataFrame:
-    """Counts by actual and predicted class, over the union of classes seen in either column.
+    """Counts by actual and predicted class, over ``classes`` and all classes seen in either column.
 
     Zero cells are included. The class list of each group is gathered in an
     aggregate (bounded by ``MAX_CLASSES``) and expanded into its grid.
     """
     g = list(group)
     counts = scored.groupBy(*g, label, prediction).agg(F.count(F.lit(1)).alias("rows"))
-    classes = (
+    stated = F.array(*map(F.lit, classes)).cast(f"array<{dict(scored.dtypes)[label]}>")
+    seen = (
         counts.select(*g, F.col(label).alias("_c"))
         .unionByName(counts.select(*g, F.col(prediction).alias("_c")))
         .where(F.col("_c").isNotNull())
         .groupBy(*g)
-        .agg(F.array_sort(F.collect_set("_c")).alias("_classes"))
+        .agg(F.array_sort(F.array_union(F.collect_set("_c"), stated)).alias("_classes"))
     )
-    grid = classes.select(
+    grid = seen.select(
         *g,
         F.when(F.size("_classes") <= MAX_CLASSES, F.col("_classes"))
         .otherwise(F.raise_error(F.lit("too many classes for a confusion matrix")))
@@ -89,17 +94,18 @@ def classification_metrics(
     prediction: str = "prediction",
     group: Sequence[str] = (),
     positive: object | None = None,
+    classes: Sequence[object] = (),
 ) -> DataFrame:
-    """Rows, accuracy and macro F1 (mean over the union of classes) per group.
+    """Rows, accuracy and macro F1 (mean over ``classes`` and all classes seen) per group.
 
     With ``positive``, also the F1 of that class (0 when it never appears).
     """
     g = list(group)
-    conf = confusion_matrix(scored, label, prediction, g)
+    conf = confusion_matrix(scored, label, prediction, g, classes)
     scores = class_scores(per_class_counts(conf, label, prediction, g))
     aggs = [
         F.sum("support").cast("bigint").alias("rows"),
-        (F.sum("tp") / F.sum("support")).alias("accuracy"),
+        F.try_divide(F.sum("tp"), F.sum("support")).alias("accuracy"),
     ]
     if positive is not None:
         aggs.append(F.coalesce(F.max(F.when(F.col("class") == F.lit(positive), F.col("f1"))), F.lit(0.0)).alias("f1_positive"))
@@ -107,10 +113,16 @@ def classification_metrics(
     return scores.groupBy(*g).agg(*aggs)
 
 
-def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction", group: Sequence[str] = ()) -> DataFrame:
-    """Per-class precision, recall, F1 and support, with macro and weighted means, per group."""
+def class_report(
+    scored: DataFrame,
+    label: str = "label",
+    prediction: str = "prediction",
+    group: Sequence[str] = (),
+    classes: Sequence[object] = (),
+) -> DataFrame:
+    """Precision, recall, F1 and support of ``classes`` and all classes seen, with macro and weighted means, per group."""
     g = list(group)
-    conf = confusion_matrix(scored, label, prediction, g)
+    conf = confusion_matrix(scored, label, prediction, g, classes)
     return report_from_scores(class_scores(per_class_counts(conf, label, prediction, g)), g)
 
 

@@ -284,8 +284,10 @@ def auto_arima_backtest_and_forecast(
 
     Periods are integers (years). For each key, the stepwise search runs once on
     periods up to ``train_end`` (forecasting the later periods, aligned by
-    period) and once on all periods (forecasting ``horizon`` periods). A key too
-    short to fit falls back to persistence. Output rows carry ``kind``
+    period) and once on all periods (forecasting ``horizon`` periods). Periods
+    missing between a key's first and last take the latest earlier value; they are
+    not tested. A key too short to fit falls back to persistence, with the last value
+    as forecast and bounds. Output rows carry ``kind``
     (``backtest`` or ``forecast``), the period, actual (backtest only), forecast,
     bounds, method and order.
     """
@@ -308,29 +310,30 @@ def auto_arima_backtest_and_forecast(
     )
 
     def run(y: np.ndarray, steps: int):
-        fit = arima.auto_arima(y) if len(y) >= 3 else None
-        if fit is not None:
-            try:
+        try:
+            fit = arima.auto_arima(y) if len(y) >= 3 else None
+            if fit is not None:
                 point, lo, hi = arima.forecast(fit, y, steps)
                 if np.all(np.isfinite(point)):
+                    lo, hi = (np.where(np.isfinite(bound), bound, point) for bound in (lo, hi))
                     return point, lo, hi, "arima", (fit.p, fit.d, fit.q)
-            except (ValueError, np.linalg.LinAlgError):
-                pass
+        except (ValueError, np.linalg.LinAlgError):
+            pass  # this key has no usable fit; the others are not affected
         last = np.full(steps, y[-1]) if len(y) else np.full(steps, np.nan)
         return last, last, last, "persistence", (None, None, None)
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        periods = pdf[time].to_numpy(dtype=int)
-        y = pdf[value].to_numpy(dtype=float)
+        observed = pdf.set_index(time)[value].astype(float).sort_index()
+        filled = observed.reindex(range(int(observed.index.min()), int(observed.index.max()) + 1)).ffill()
+        periods, y = filled.index.to_numpy(dtype=int), filled.to_numpy()
         rows = []
         train = periods <= train_end
         test_periods = periods[~train]
         if train.any() and len(test_periods):
             steps = int(test_periods.max() - train_end)
             point, lo, hi, method, order = run(y[train], steps)
-            for per, actual in zip(test_periods, y[~train]):
-                i = int(per - train_end - 1)
+            for per in (p for p in test_periods if p in observed.index):
+                i, actual = int(per - train_end - 1), observed[per]
                 rows.append(("backtest", int(per), float(actual), point[i], lo[i], hi[i], method, *order))
         point, lo, hi, method, order = run(y, horizon)
         for i in range(horizon):

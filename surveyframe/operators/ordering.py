@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,12 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int, sample_size: int = 4
         if kept.count() >= n:
             return kept.orderBy(*sort).limit(n)
         target *= 2.0
+
+
+def first_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group in a stated order, each column in its own direction, with ``rank`` from 1.
+
+    Spark keeps only ``n`` rows of a group per task before it brings them together.
+    """
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= n)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyframe.functions.columns import MISSING_TOKENS, half_even
+from surveyframe.functions.columns import MISSING_TOKENS, half_even, quote
 
 
 def _unpivot_counts(agg: DataFrame, names: Sequence[str], prefix: str, value: str) -> DataFrame:
@@ -214,3 +214,25 @@ def schema_drift(missing_a: DataFrame, missing_b: DataFrame, names_a: Sequence[s
         "missing_b",
         F.col("variable").isin(sorted(exact)).alias("exact_case_match"),
     )
+
+
+def missingness_by_cell(df: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Missing values of every other column, told apart by whether its question was asked in the row's cell.
+
+    A column was asked in a cell of ``cell`` values (null is one) if any row there
+    has a value. One row per column: ``structural`` rows lie in cells where it was
+    not asked, ``asked`` in the others, and ``item_missing`` of those lack a value.
+    One pass counts rows and values per cell; everything else works on the cells.
+    """
+    columns = [c for c in df.columns if c not in cell]
+    cells = df.groupBy(*cell).agg(F.count("*").alias("_rows"), *(F.count(quote(c)).alias(f"n__{c}") for c in columns))
+    counts = F.explode(F.array(*(F.struct(F.lit(c).alias("variable"), F.col(quote(f"n__{c}")).alias("n")) for c in columns)))
+    each = cells.select("_rows", counts.alias("_c")).select("_rows", "_c.*")
+    asked = F.col("n") > 0
+    total = each.groupBy("variable").agg(
+        F.sum(F.when(asked, 0).otherwise(F.col("_rows"))).alias("structural"),
+        F.sum(F.when(asked, F.col("_rows")).otherwise(0)).alias("asked"),
+        F.sum(F.when(asked, F.col("_rows") - F.col("n")).otherwise(0)).alias("item_missing"),
+    )
+    share = F.when(F.col("asked") > 0, 100.0 * F.col("item_missing") / F.col("asked"))
+    return total.withColumn("item_missing_pct", share)

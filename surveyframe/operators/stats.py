@@ -354,3 +354,28 @@ def box_stats(values: DataFrame, column: str) -> DataFrame:
         F.lit(w["hi"]).cast("double").alias("whisker_high"),
         "outliers",
     )
+
+
+def weighted_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, weight: str, shares: dict[str, float]
+) -> DataFrame:
+    """Exact weighted quantiles of ``value`` per group: one row of ``keys``, ``rows`` and a column per name in ``shares``.
+
+    A quantile is the least value at which rows up to it hold that share of the
+    group's weight, so it occurs in the group. Rows are first combined to one per
+    distinct value, and only these are ordered; a share short by less than one part
+    in a billion, as sums of weights may be, counts as reached. Values must not be
+    null and weights must be positive.
+    """
+    values = df.groupBy(*keys, value).agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
+    so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = F.sum("_weight").over(so_far) / F.sum("_weight").over(whole)
+    return (
+        values.withColumn("_held", held)
+        .groupBy(*keys)
+        .agg(
+            F.sum("_rows").alias("rows"),
+            *(F.min(F.when(F.col("_held") >= share * (1 - 1e-9), F.col(value))).alias(name) for name, share in shares.items()),
+        )
+    )

@@ -81,12 +81,12 @@ def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, positive-class F1 and macro F1 of the baseline on test rows."""
-    return evaluate.classification_metrics(_test_scores(spark, data_dir), positive=1)
+    return evaluate.classification_metrics(_test_scores(spark, data_dir), positive=1, classes=(0, 1))
 
 
 def baseline_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support with macro and weighted means."""
-    return evaluate.class_report(_test_scores(spark, data_dir))
+    return evaluate.class_report(_test_scores(spark, data_dir), classes=(0, 1))
 
 
 def baseline_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surveyframe import presets
 from surveyframe.operators import forecast as fc
-from surveyframe.plans.core import CORE_CTE_SQL, EMPLOYED_SQL, SurveyInputs
+from surveyframe.plans.core import CORE_CTE_SQL, EMPLOYED_SQL, SurveyInputs, employed
 from surveyframe.plans.descriptive import annual_rates, monthly_rates_from_raw, regional_monthly, weighted_regional_monthly
 from surveyframe.sources.sinks import job_folder, write_table
 
@@ -196,6 +196,26 @@ def annual_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_rows(_annual(spark, data_dir))
 
 
+def regional_annual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual employment rate of every region for the three years after its last, each from its own model.
+
+    Also writes each region's backtest, trained through 2022 and tested on its later years.
+    """
+    core = SurveyInputs.from_folder(spark, data_dir).core()
+    known = core.where("YEAR IS NOT NULL AND LABOUR_STATUS IS NOT NULL AND REGION_CODE IS NOT NULL")
+    series = known.groupBy("REGION_CODE", "YEAR").agg((100.0 * F.avg(employed())).alias("rate"))
+    table = fc.auto_arima_backtest_and_forecast(
+        series, REGION, "YEAR", "rate", presets.ANNUAL_TRAIN_END, presets.ANNUAL_HORIZON
+    )
+    out = job_folder(spark, "regional_annual_forecast", data_dir)
+    table = spark.read.parquet(write_table(table, f"{out}/models"))
+    backtest = table.where("kind = 'backtest'").select(
+        *REGION, "YEAR", "actual", "forecast", F.abs(F.col("actual") - F.col("forecast")).alias("abs_error"), "method"
+    )
+    write_table(backtest, f"{out}/backtest")
+    return table.where("kind = 'forecast'").select(*REGION, "YEAR", "forecast", "lower", "upper", "method", "p", "d", "q")
+
+
 # Reference SQL (DuckDB) of the calendar and persistence queries, over the raw tables.
 
 _SERIES_SQL = (

@@ -144,8 +144,8 @@ def monthly_study_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     fitted = modelling.fit_employment(core)
     scores = writer.write("employment_scores", modelling.employment_scores(core, fitted))
     test = scores.where("is_test")
-    writer.write("classification_metrics", evaluate.classification_metrics(test, positive=1))
-    writer.write("class_report", evaluate.class_report(test))
+    writer.write("classification_metrics", evaluate.classification_metrics(test, positive=1, classes=(0, 1)))
+    writer.write("class_report", evaluate.class_report(test, classes=(0, 1)))
     writer.write("confusion_matrix", evaluate.confusion_matrix(test))
     writer.write("roc_curve", evaluate.roc_curve(test))
     writer.write("roc_auc", evaluate.roc_auc(test))

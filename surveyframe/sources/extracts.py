@@ -50,10 +50,15 @@ class SurveyTables:
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a Parquet table, or a CSV file with a header whose values all stay text."""
+    """Read a Parquet table, or CSV files with a header whose values all stay text.
+
+    CSV values may be quoted and then hold commas, line breaks, outer spaces and
+    doubled quotes. Because a record may go over several lines, each file is read by
+    one task; large deliveries should come in several files, all with one header.
+    """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
     return spark.read.format(fmt).load(path)
 
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import normalise
-from surveyframe.plans import descriptive, evaluation, forecasting, modelling, quality
+from surveyframe.plans import descriptive, evaluation, forecasting, modelling, populations, quality
 
 TABLES = ("survey_extract_a", "survey_extract_b", "variable_map", "region_lookup", "code_labels")
 
@@ -77,6 +77,14 @@ CASES = {
     "age_density_curve": (descriptive.age_density_curve, descriptive.AGE_DENSITY_CURVE_SQL),
     "calibration_by_age_band": (evaluation.calibration_by_age_band, evaluation.CALIBRATION_BY_AGE_BAND_SQL),
     "prepare_core": (quality.prepare_core, quality.PREPARE_CORE_SQL),
+    "weighted_pay_quantiles_by_region": (
+        populations.weighted_pay_quantiles_by_region,
+        populations.WEIGHTED_PAY_QUANTILES_BY_REGION_SQL,
+    ),
+    "status_transitions": (populations.status_transitions, populations.STATUS_TRANSITIONS_SQL),
+    "lowest_employment_areas": (populations.lowest_employment_areas, populations.LOWEST_EMPLOYMENT_AREAS_SQL),
+    "status_year_pivot": (populations.status_year_pivot, populations.STATUS_YEAR_PIVOT_SQL),
+    "structural_missingness": (populations.structural_missingness, populations.STRUCTURAL_MISSINGNESS_SQL),
     "numeric_parse_failures": (quality.numeric_parse_failures, quality.NUMERIC_PARSE_FAILURES_SQL),
 }
 
