@@ -20,9 +20,12 @@ SYMBOL_BYTES = b"#*$%&|<>"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SENTENCE_END = (".", "!", "?", "…", ":", ";", "。", "！", "？", '."', '!"', '?"', ".)", ".”", "?”", "!”", ".»")
 SEPARATORS = re.compile(r" [|»›>•·] ")
+# Phrases that only notices hold, and requests to the reader, which open a line or a sentence there.
 NOTICES = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie|javascript|lorem ipsum|"
-    r"licensed under|released under the|skip to (?:main )?content|sign in|log in|subscribe",
+    r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|lorem ipsum|licensed under|released under the|"
+    r"skip to (?:main )?content|(?:uses?|accept|allow|enable|manage|our) (?:all )?cookies|cookie (?:policy|settings|notice)|"
+    r"(?:enable|requires?|disabled?) javascript|javascript (?:is|must be) (?:disabled|required|enabled))\b|"
+    r"(?:^|[.!?:|»›>•·]) *(?:please |click here to )?(?:sign in|log in|subscribe)\b",
     re.IGNORECASE,
 )
 

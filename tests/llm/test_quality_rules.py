@@ -7,7 +7,7 @@ from corpus_rows import documents, prose
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from surveyframe.llm.quality_rules import apply_quality_rules, clean
+from surveyframe.llm.quality_rules import apply_quality_rules, clean, line_fault
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,3 +42,18 @@ def test_odd_rows(spark):
     rows = apply_quality_rules(documents(spark, [None, "", body, body])).orderBy("doc_id").collect()
     assert [(r.n_words, r.kept) for r in rows] == [(0, False), (0, False), (60, True), (60, True)]
     assert apply_quality_rules(documents(spark, [])).count() == 0
+
+
+def test_prose_is_not_a_notice():
+    prose = [
+        "The design in question was drawn by a young engineer from the coast.",
+        "She kept a blog in English about the harbour and its boats.",
+        "Roll the cookie dough flat and let it rest for an hour.",
+        "He asked them to subscribe to nothing and to sign in ink.",
+    ]
+    notices = [
+        "Please sign in to read on.", "Subscribe now for more", "This site uses cookies to work.", "Home | Log in | Help about it",
+        "(c) 2019 Example. All rights reserved.", "Enable JavaScript to see this page.", "Read our privacy policy before you go on.",
+    ]
+    assert [line_fault(line, len(line.split())) for line in prose] == [None] * len(prose)
+    assert all(line_fault(line, len(line.split())) for line in notices)
