@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyframe.functions.columns import MISSING_TOKENS, half_even, quote
+from surveyframe.functions.columns import MISSING_TOKENS, half_even, quote, to_code
 
 
 def _unpivot_counts(agg: DataFrame, names: Sequence[str], prefix: str, value: str) -> DataFrame:
@@ -236,3 +236,27 @@ def missingness_by_cell(df: DataFrame, cell: Sequence[str]) -> DataFrame:
     )
     share = F.when(F.col("asked") > 0, 100.0 * F.col("item_missing") / F.col("asked"))
     return total.withColumn("item_missing_pct", share)
+
+
+def check_codes(extract: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How the codes in ``columns`` compare with ``dictionary`` (``variable``, ``code``), one row per column.
+
+    ``missing`` counts nulls, ``known`` values of the dictionary and ``unknown`` all
+    others; ``unknown_codes`` and ``unused_codes`` list the codes that only one side
+    has, in ascending order. One pass over the extract counts every code of every
+    column; only distinct codes meet the dictionary.
+    """
+    held = F.explode(F.array(*(F.struct(F.lit(c).alias("variable"), to_code(c).alias("code")) for c in columns)))
+    counts = extract.select(held.alias("_v")).select("_v.*").groupBy("variable", "code").agg(F.count("*").alias("n"))
+    listed = dictionary.where(F.col("variable").isin(*columns)).select("variable", "code", F.lit(True).alias("listed")).distinct()
+    both = counts.join(listed, ["variable", "code"], "full")
+    n, known = F.coalesce("n", F.lit(0)), F.coalesce("listed", F.lit(False))
+    stray = ~known & F.col("code").isNotNull()
+    return both.groupBy("variable").agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(F.col("code").isNull(), n).otherwise(0)).alias("missing"),
+        F.sum(F.when(known, n).otherwise(0)).alias("known"),
+        F.sum(F.when(stray, n).otherwise(0)).alias("unknown"),
+        F.array_sort(F.collect_list(F.when(stray, F.col("code")))).alias("unknown_codes"),
+        F.array_sort(F.collect_list(F.when(F.col("n").isNull(), F.col("code")))).alias("unused_codes"),
+    )

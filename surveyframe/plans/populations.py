@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from surveyframe import presets
 from surveyframe.operators.joins import small_side
 from surveyframe.operators.ordering import first_in_groups
-from surveyframe.operators.profile import missingness_by_cell
+from surveyframe.operators.profile import check_codes, missingness_by_cell
 from surveyframe.operators.stats import weighted_quantiles
-from surveyframe.plans.core import CORE_CTE_SQL, EMPLOYED_SQL, SurveyInputs, core_table, employed
+from surveyframe.plans.core import AGE_BAND_SQL, CORE_CTE_SQL, EMPLOYED_SQL, SurveyInputs, age_band, core_table, employed
 
 STATUSES = ("1", "2", "3", "4")
 LOWEST_AREAS = 10
+REGION_COLUMNS = {"GOR9D": "2011", "GOR9DCENSUS2021": "2021"}  # and the code system each uses
+PERIODS = ("before", "during", "after")
 
 
 def weighted_pay_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,48 @@ def structural_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness_by_cell(core_table(spark, data_dir), ["YEAR", "COUNTRY_CODE", "LABOUR_STATUS"])
 
 
+def validate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coded survey variable and region code of each extract against its dictionary."""
+    inputs = SurveyInputs.from_folder(spark, data_dir)
+    labels = inputs.code_labels().select(F.upper("variable").alias("variable"), "code")
+    regions = [
+        inputs.region_lookup().where(F.col("code_system").isin(system, "2011+2021")).select(F.lit(column), "region_code")
+        for column, system in REGION_COLUMNS.items()
+    ]
+    dictionary = labels.union(regions[0]).union(regions[1])
+    variables = [row.variable for row in dictionary.select("variable").distinct().collect()]  # of two fixed small tables
+    checked = [
+        check_codes(extract, dictionary, [v for v in variables if v in extract.columns]).select(F.lit(period).alias("SOURCE_PERIOD"), "*")
+        for period, extract in inputs.extracts()
+    ]
+    return checked[0].union(checked[1])
+
+
+def pandemic_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employment, part-time work, hours and pay before, during and after the pandemic, for several groups of people.
+
+    Every row is counted once for each dimension it belongs to, in one aggregate. The
+    exact median keeps one entry per distinct pay value, and pay is top-coded.
+    """
+    period = F.when(F.col("YEAR") == 2019, "before").when(F.col("YEAR").between(2020, 2021), "during")
+    period = period.when(F.col("YEAR").between(2022, 2024), "after")
+    members = {"all": F.lit("all"), "age_band": age_band(), "sex": F.col("SEX"), "country": F.col("COUNTRY_CODE"), "region": F.col("REGION_CODE")}
+    member = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), m.alias("member")) for d, m in members.items())))
+    rows = core_table(spark, data_dir).withColumn("period", period).where("period IS NOT NULL").withColumn("_of", member)
+    measures = {
+        "employment_rate": 100.0 * F.avg(F.when(F.col("LABOUR_STATUS").isNotNull(), employed())),
+        "part_time_share": 100.0 * F.avg(F.when(F.col("FULLTIME_PARTTIME").isin("1", "2"), (F.col("FULLTIME_PARTTIME") == "2").cast("int"))),
+        "mean_hours": F.avg("HOURS_WORKED_WEEK"),
+        "median_pay": F.median(F.when(F.col("GROSS_WEEKLY_PAY") > 0, F.col("GROSS_WEEKLY_PAY"))),
+    }
+    found = rows.where("_of.member IS NOT NULL").groupBy("_of.dimension", "_of.member", "period").agg(*(m.alias(n) for n, m in measures.items()))
+    each = F.inline(F.array(*(F.struct(F.lit(n).alias("measure"), F.col(n).alias("value")) for n in measures)))
+    wide = found.select("dimension", "member", "period", each).groupBy("dimension", "member", "measure").agg(
+        *(F.max(F.when(F.col("period") == p, F.col("value"))).alias(p) for p in PERIODS)
+    )
+    return wide.select("*", *((F.col(p) - F.col("before")).alias(f"change_{p}") for p in PERIODS[1:]))
+
+
 # Reference SQL (DuckDB) of the queries above, over the raw tables.
 
 WEIGHTED_PAY_QUANTILES_BY_REGION_SQL = f"""
@@ -126,3 +170,27 @@ def _asked_sql(column: str) -> str:
 STRUCTURAL_MISSINGNESS_SQL = f"WITH {CORE_CTE_SQL} " + " UNION ALL ".join(
     _asked_sql(c) for c in presets.CORE_COLUMNS if c not in ("YEAR", "COUNTRY_CODE", "LABOUR_STATUS")
 )
+
+_MEMBERS_SQL = {"all": "'all'", "age_band": AGE_BAND_SQL, "sex": "SEX", "country": "COUNTRY_CODE", "region": "REGION_CODE"}
+_MEASURES_SQL = {
+    "employment_rate": f"100.0 * avg({EMPLOYED_SQL}) FILTER (WHERE LABOUR_STATUS IS NOT NULL)",
+    "part_time_share": "100.0 * count(*) FILTER (WHERE FULLTIME_PARTTIME = '2') / "
+    "nullif(count(*) FILTER (WHERE FULLTIME_PARTTIME IN ('1', '2')), 0)",
+    "mean_hours": "avg(HOURS_WORKED_WEEK)",
+    "median_pay": "median(GROSS_WEEKLY_PAY) FILTER (WHERE GROSS_WEEKLY_PAY > 0)",
+}
+
+
+def _measure_sql(dimension: str, measure: str) -> str:
+    of_years = [f"(SELECT {_MEASURES_SQL[measure]} FROM core WHERE {{0}} = m AND YEAR {years})" for years in ("= 2019", "IN (2020, 2021)", "IN (2022, 2023, 2024)")]
+    before, during, after = (value.format(_MEMBERS_SQL[dimension]) for value in of_years)
+    return (
+        f"SELECT '{dimension}' AS dimension, m AS member, '{measure}' AS measure, {before} AS before, {during} AS during, {after} AS after "
+        f"FROM (SELECT DISTINCT {_MEMBERS_SQL[dimension]} AS m FROM core WHERE YEAR BETWEEN 2019 AND 2024) WHERE m IS NOT NULL"
+    )
+
+
+PANDEMIC_IMPACT_STUDY_SQL = (
+    f"WITH {CORE_CTE_SQL}, found AS (" + " UNION ALL ".join(_measure_sql(d, m) for d in _MEMBERS_SQL for m in _MEASURES_SQL) + ") "
+    "SELECT *, during - before AS change_during, after - before AS change_after FROM found"
+)

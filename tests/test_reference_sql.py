@@ -81,6 +81,7 @@ CASES = {
         populations.weighted_pay_quantiles_by_region,
         populations.WEIGHTED_PAY_QUANTILES_BY_REGION_SQL,
     ),
+    "pandemic_impact_study": (populations.pandemic_impact_study, populations.PANDEMIC_IMPACT_STUDY_SQL),
     "status_transitions": (populations.status_transitions, populations.STATUS_TRANSITIONS_SQL),
     "lowest_employment_areas": (populations.lowest_employment_areas, populations.LOWEST_EMPLOYMENT_AREAS_SQL),
     "status_year_pivot": (populations.status_year_pivot, populations.STATUS_YEAR_PIVOT_SQL),
