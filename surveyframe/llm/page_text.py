@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ IMPLIED_ENDS = {
 }
 ENDS_HEAD = BLOCKS | FOREIGN | frozenset("a b i em strong span img br select textarea".split())
 SCOPES = frozenset("table td th caption html".split())  # a paragraph outside stays open inside these
+WIDEST = 60  # characters up to which a cell's width sets that of its column
 
 
 def attribute_values(attributes: str) -> dict[str, str]:
@@ -122,13 +124,17 @@ class Flow:
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cell texts as lines in which columns start at the same place."""
+    """Rows of cell texts as lines in which columns start at the same place.
+
+    Cells wider than ``WIDEST`` push the rest of their own line aside and leave other
+    rows as they are, so that filling grows with the number of cells only.
+    """
     cells = [[cell.split("\n") for cell in row] for row in rows]
     widths: list[int] = []
     for row in cells:
         for i, lines in enumerate(row[:-1]):  # a row's last cell needs no filling
             widths += [0] * (i + 1 - len(widths))
-            widths[i] = max(widths[i], *map(len, lines))
+            widths[i] = max(widths[i], *(len(line) for line in lines if len(line) <= WIDEST), 0)
     widths += [0] * (max(map(len, cells), default=0) - len(widths))
     out = []
     for row in cells:
@@ -143,7 +149,7 @@ class PageLayout:
 
     def __init__(self) -> None:
         self.open: list[tuple[str, bool]] = []  # name, and whether it hides what it holds
-        self.named: dict[str, int] = {}  # how many of each name are open
+        self.places: dict[str, list[int]] = {}  # where in it the elements of each name are
         self.hidden = self.kept = 0
         self.flows = [Flow()]
         self.lists: list[int | None] = []  # the next number, None for bullets
@@ -151,21 +157,22 @@ class PageLayout:
 
     def in_foreign(self) -> bool:
         """Whether the next tag is part of a drawing or formula, not of a page embedded in one."""
-        depth = self.named.get("svg", 0) + self.named.get("math", 0)
-        return depth > self.named.get("foreignobject", 0)
+        drawings, formulas, pages = (len(self.places.get(name, ())) for name in ("svg", "math", "foreignobject"))
+        return drawings + formulas > pages
+
+    def nearest(self, names: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the names, -1 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
 
     def start(self, name: str, attributes: str) -> bool:
         """Open an element; returns whether it stays open."""
-        if self.named.get("head") and name in ENDS_HEAD:
+        if self.places.get("head") and name in ENDS_HEAD:
             self.close("head")
         if name in IMPLIED_ENDS:
             ended, limits = IMPLIED_ENDS[name]
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in limits:
-                    break
-                if self.open[at][0] in ended:
-                    self.close_from(at)
-        elif name in BLOCKS and self.named.get("p"):
+            while (at := self.nearest(ended)) > self.nearest(limits):
+                self.close_from(at)
+        elif name in BLOCKS and self.places.get("p"):
             self.close("p", SCOPES)
         foreign = name in FOREIGN or self.in_foreign()
         if foreign and name not in VOID and attributes.endswith("/"):
@@ -175,8 +182,8 @@ class PageLayout:
             self.show_start(name, attributes)
         if name in VOID:
             return False
+        self.places.setdefault(name, []).append(len(self.open))
         self.open.append((name, hides))
-        self.named[name] = self.named.get(name, 0) + 1
         self.hidden += hides
         return True
 
@@ -197,7 +204,7 @@ class PageLayout:
             self.lists[-1] = number if number is None else number + 1
         elif name in ("pre", "textarea"):
             self.kept += 1
-        elif name == "text" and self.named.get("svg"):  # each stands at a place of its own
+        elif name == "text" and self.places.get("svg"):  # each stands at a place of its own
             flow.space = True
         elif name == "table":
             self.tables.append([])
@@ -218,7 +225,7 @@ class PageLayout:
             flow.marker = ""
         elif name in ("pre", "textarea"):
             self.kept -= 1
-        elif name == "text" and self.named.get("svg"):
+        elif name == "text" and self.places.get("svg"):
             flow.space = True
         elif name in ("td", "th") and self.tables and len(self.flows) > 1:
             text = self.flows.pop().done()
@@ -233,18 +240,14 @@ class PageLayout:
 
     def close(self, name: str, scopes: frozenset = frozenset()) -> None:
         """Close the nearest open element of that name, and all within it."""
-        if self.named.get(name):
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == name:
-                    return self.close_from(at)
-                if self.open[at][0] in scopes:
-                    return None
-        return None
+        at = self.nearest([name])
+        if at >= max(self.nearest(scopes), 0):
+            self.close_from(at)
 
     def close_from(self, at: int) -> None:
         while len(self.open) > at:
             name, hides = self.open.pop()
-            self.named[name] -= 1
+            self.places[name].pop()
             self.hidden -= hides
             if not self.hidden and not hides:
                 self.show_end(name)

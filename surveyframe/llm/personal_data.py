@@ -40,7 +40,7 @@ CUES = {
     "account": "labelled", "acct": "labelled", "iban": "labelled", "passport": "labelled", "ssn": "labelled",
     "password": "assigned", "passwd": "assigned", "token": "assigned", "secret": "assigned",
     "api_key": "assigned", "apikey": "assigned", "AKIA": "key", "ASIA": "key",
-}
+}
 SCHEMES = ("http://", "https://", "ftp://")
 WORD_END = re.compile(r"[A-Za-z_]*+")
 LABELLED = re.compile(r"(?: (?:no\.?|number|nr\.?|id))?[ ]?[:=#]?[ ]?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")

@@ -40,6 +40,16 @@ def test_deep_and_broken_pages_end():
     assert page_layout("<a " + "hidden" * 50_000 + " = " * 50_000 + ">x") == "x"
 
 
+def test_long_tables_and_lists_stay_in_proportion():
+    def table(rows):
+        return "<table><tr><td>" + "word " * rows + "<td>x</tr>" + "<tr><td>a<td>b</tr>" * rows + "</table>"
+
+    assert len(page_layout(table(8_000))) < 2.1 * len(page_layout(table(4_000)))
+    assert page_layout("<table><tr><td>a<td>b</tr><tr><td>ccc<td>d</tr></table>") == "a    b\nccc  d"
+    deep = page_layout("<div>" * 20_000 + "<ul>" + "<li><div>x" * 20_000)
+    assert deep.count("x") == 20_000
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "x"), (2, "u", "<p>a", "x"), (2, "u", "<p>a", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

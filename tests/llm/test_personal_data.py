@@ -31,7 +31,7 @@ def plain_spans(text):
 
 
 PIECES = ["a", "b.c", "@", "@", ".", "-", " ", "+", "+44 20 7946 0958", "(", ")", "1", "25", "10.0.0.1", "300", "é", "x@y.org",
-          "4111 1111 1111 1111", "4111111111111111", "٣", "_", "%", "\n"]
+          "4111 1111 1111 1111", "4111111111111111", "٣", "_", "%", "\n"]
 
 
 @settings(max_examples=1500, deadline=None)

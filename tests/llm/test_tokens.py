@@ -17,7 +17,7 @@ from surveyframe.llm.token_files import FrameReader, PieceEncoder, read_token_fi
 TEXTS = [
     None, "", " ", "Hello  world's\n\n\ttest. It's 1234 o'clock,", "日本語のテキスト und Straße ÀÉ", "a b c\x1c d", "🙂🙂 é",
     "<|endoftext|> mid<|endoftext|>x <|startoftext|>", "ab" * 3000, "-" * 700 + "x", "end.Start U.S.A. 3.14, a.,b", " ".join(prose(1, 300)),
-]
+]
 CHARACTERS = st.text(st.sampled_from("ab.,'’ \n\t ​1é日ßİ🙂<|>-_́ABs"), max_size=30)
 
 
