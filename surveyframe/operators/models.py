@@ -87,27 +87,31 @@ class FittedModel:
 ROWS_PER_TASK = 5_000
 
 
-def spread(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def spread(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK, merge: bool = True) -> DataFrame:
     """``df`` over ``ceil(rows / rows_per_task)`` partitions, at most one per core.
 
     A capped sample comes out of a top-k in a single partition; every pass of
     an iterative fit over it would then run in one task. Too many partitions
-    are merged without a shuffle, too few are split by one.
+    are merged without a shuffle if ``merge`` is set, too few are split by one.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     want = max(1, min(cores, math.ceil(rows / rows_per_task)))
     have = df.rdd.getNumPartitions()
     if have < want:
         return df.repartition(want)
-    if have > want:
+    if have > want and merge:
         return df.coalesce(want)
     return df
 
 
-def _training_input(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only the model's columns, sized to their row count and persisted (memory, spilling to disk)."""
+def _training_input(train: DataFrame, columns: Sequence[str], whole: bool) -> DataFrame:
+    """Only the model's columns, persisted (memory, spilling to disk).
+
+    The few partitions of a small table are split. Only those of a capped sample are
+    also merged: a ``whole`` table keeps its partitions, as it may be of any size.
+    """
     data = train.select(*dict.fromkeys(columns)).persist(StorageLevel.MEMORY_AND_DISK)
-    sized = spread(data, data.count())
+    sized = spread(data, data.count(), merge=not whole)
     if sized is data:
         return data
     sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
@@ -122,12 +126,12 @@ def _training_rows(
     """Persisted rows to fit on, at most ``cap``, the features learned on all of ``train``, and the number of rows."""
     columns = [*numeric, *categorical, label]
     if cap is None:
-        data = _training_input(train, columns)
+        data = _training_input(train, columns, whole=True)
         spec = fit_features(data, numeric, categorical)
         return data, spec, spec.rows
     whole = train.select(*dict.fromkeys([*ids, *columns])).persist(StorageLevel.MEMORY_AND_DISK)
     spec = fit_features(whole, numeric, categorical)
-    data = _training_input(cap_rows(whole, cap, ids), columns)
+    data = _training_input(cap_rows(whole, cap, ids), columns, whole=False)
     n = data.count()
     whole.unpersist()
     return data, spec, n

@@ -112,7 +112,7 @@ PAY_COMPARISON_PRESET = ModelPreset(
     target="GROSS_WEEKLY_PAY",
     numeric=("AGE", "YEAR", "WEIGHT"),
     categorical=BASE_CATEGORIES + ("LABOUR_STATUS", "OUTCOME_STATUS"),
-    forest=ForestSettings(num_trees=120, max_depth=16, min_leaf=4, row_cap=220_000),
+    forest=ForestSettings(num_trees=120, max_depth=16, min_leaf=4, row_cap=None),
 )
 
 # Weekly pay regressions of the single-script study.
@@ -120,10 +120,22 @@ PAY_PRESET = ModelPreset(
     target="GROSS_WEEKLY_PAY",
     numeric=("AGE", "YEAR", "WEIGHT"),
     categorical=BASE_CATEGORIES + ("LABOUR_STATUS",),
-    forest=ForestSettings(num_trees=100, max_depth=15, min_leaf=5, row_cap=200_000),
+    forest=ForestSettings(num_trees=100, max_depth=15, min_leaf=5, row_cap=None),
     min_test_rows=100,
 )
 
+# Settings tried for both pay models: ridge penalties and forest depths.
+PAY_CANDIDATES = {"ridge": (0.1, 1.0, 10.0, 100.0, 1000.0), "random_forest": (8.0, 16.0)}
+PAY_VALIDATION_YEARS = (2021, 2022, 2023)
+
+# Estimates of weekly pay for people who reported none; no other pay column may inform them.
+PAY_ESTIMATE_PRESET = ModelPreset(
+    target="reported_pay",
+    numeric=("AGE", "YEAR", "HOURS_WORKED_WEEK"),
+    categorical=BASE_CATEGORIES + ("FULLTIME_PARTTIME", "HEALTH_LIMITATION"),
+    forest=ForestSettings(num_trees=40, max_depth=10, min_leaf=10, row_cap=None),
+)
+
 # Binary employment classifier of the monthly study; trains to 2022.
 EMPLOYMENT_PRESET = ModelPreset(
     target="employed",
@@ -147,6 +159,12 @@ SOURCE_LABELS = {
 # Segmentation features (k-means and PCA).
 SEGMENT_FEATURES = ("AGE", "WEIGHT", "GROSS_WEEKLY_PAY", "HOURLY_RATE")
 SEGMENT_K = 4
+# Feature sets under which the whole population is segmented; the first feature numbers the segments.
+POPULATION_SEGMENTS = {
+    "pay": SEGMENT_FEATURES,
+    "hourpay": SEGMENT_FEATURES + ("HOURPAY",),
+    "hours": ("AGE", "GROSS_WEEKLY_PAY", "HOURLY_RATE", "HOURS_WORKED_WEEK"),
+}
 SEGMENT_STARTS = 10
 ELBOW_KS = tuple(range(2, 9))
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import normalise
-from surveyframe.plans import descriptive, evaluation, forecasting, modelling, populations, quality
+from surveyframe.plans import descriptive, evaluation, forecasting, histories, modelling, populations, quality
 
 TABLES = ("survey_extract_a", "survey_extract_b", "variable_map", "region_lookup", "code_labels")
 
@@ -86,6 +86,9 @@ CASES = {
     "lowest_employment_areas": (populations.lowest_employment_areas, populations.LOWEST_EMPLOYMENT_AREAS_SQL),
     "status_year_pivot": (populations.status_year_pivot, populations.STATUS_YEAR_PIVOT_SQL),
     "structural_missingness": (populations.structural_missingness, populations.STRUCTURAL_MISSINGNESS_SQL),
+    "link_respondents": (histories.link_respondents, histories.LINK_RESPONDENTS_SQL),
+    "area_code_successors": (histories.area_code_successors, histories.AREA_CODE_SUCCESSORS_SQL),
+    "area_employment_changes": (histories.area_employment_changes, histories.AREA_EMPLOYMENT_CHANGES_SQL),
     "numeric_parse_failures": (quality.numeric_parse_failures, quality.NUMERIC_PARSE_FAILURES_SQL),
 }
 
