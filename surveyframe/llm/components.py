@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.llm.common import written
+from surveyframe.operators.joins import small_side
 
 WIDE_KEY = 8  # ids above which a key's pairs are compared in blocks and not written out
 
+EARLY_STEPS = 2  # of the union-finds whose result only tells which pairs need no comparison
+MAX_BROADCAST_KEYS = 1_000_000  # three numbers each
 
-def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+
+def connected_components(spark: SparkSession, links: DataFrame, steps: int | None = None) -> DataFrame:
     """``id`` and ``component`` (its least reachable id) of every id in ``links`` (``a``, ``b``).
 
     Distributed union-find: in every step each id hands its larger neighbours,
@@ -20,11 +25,16 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     straight at the least of its component. Steps grow with the logarithm of the
     graph's width. Each step aggregates before it joins, so an id with very many
     links is combined map-side, and ends in a written table.
+
+    With ``steps``, it ends after that many: every id in ``links`` but those that are
+    their own component then has one it can reach, not always the least.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     state = None
-    while True:
+    for step in count():
         edges = written(spark, edges, "links")
+        if step == steps:
+            return edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_000_007)).first()
         if now == state:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
@@ -40,8 +50,13 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def shared_bands(spark: SparkSession, bands: DataFrame) -> DataFrame:
-    """Rows of ``bands`` (``key``, ``id``) whose key several ids share, with the key's least and greatest id."""
+    """Rows of ``bands`` (``key``, ``id``) whose key several ids share, with the key's least and greatest id.
+
+    Most keys belong to one id. The shared ones are found first, so that the bands
+    themselves are shuffled only if those are too many to be sent to every task.
+    """
     ends = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    ends = small_side(written(spark, ends, "shared-keys"), MAX_BROADCAST_KEYS)
     return written(spark, bands.join(ends, "key"), "shared-bands")
 
 
@@ -70,7 +85,7 @@ def banded_components(
     pairs = shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b"))
     pairs = pairs.union(shared.where("id > low AND id < high").select("id", "high")).distinct()
     links = written(spark, confirm(pairs), "confirmed")
-    found = connected_components(spark, links)
+    found = connected_components(spark, links, EARLY_STEPS)
 
     split = divided(spark, shared, found)
     drawn = split.where("component = main").groupBy("key").agg(F.min_by("id", F.xxhash64("key", "id")).alias("drawn"))
@@ -78,7 +93,7 @@ def banded_components(
     more = more.select(F.least("id", "drawn").alias("a"), F.greatest("id", "drawn").alias("b")).distinct()
     tried = written(spark, pairs.union(more.join(pairs, ["a", "b"], "left_anti")), "tried")
     links = written(spark, links.union(confirm(tried.join(pairs, ["a", "b"], "left_anti"))), "confirmed")
-    found = connected_components(spark, links)
+    found = connected_components(spark, links, EARLY_STEPS)
 
     split = divided(spark, shared, found)
     sized = split.join(split.groupBy("key").agg(F.count("*").alias("n")), "key")
