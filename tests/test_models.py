@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyframe import presets
-from surveyframe.operators import models
+from surveyframe.operators import forest, models
 from surveyframe.operators.features import fit_features
 from surveyframe.plans import modelling
 
@@ -127,3 +127,17 @@ def test_spread_sizes_partitions_by_rows(spark):
     assert spread(many, 1000, rows_per_task=500).rdd.getNumPartitions() == min(cores, 2)
     assert spread(many, 1000, rows_per_task=500).count() == 1000
     assert spread(spark.range(0, 0, numPartitions=3), 0).rdd.getNumPartitions() == 1
+
+
+def test_forest_split_over_many_tasks_is_the_same(spark, regression_frame, monkeypatch):
+    """Nodes too large for one task are split from added histograms and must not change the trees."""
+
+    def predicted():
+        fitted = models.fit_regressor(regression_frame, "y", ["x1", "x2"], ["c"], "forest", num_trees=5, max_depth=5, min_leaf=3)
+        rows = models.score_regressor(fitted, regression_frame, ["PERSON_ID"]).toPandas().set_index("PERSON_ID")
+        return rows["prediction"].sort_index().to_numpy(), fitted.model.importances
+
+    whole = predicted()
+    monkeypatch.setattr(forest, "NODE_ROWS", 60)
+    for got, want in zip(predicted(), whole):
+        np.testing.assert_allclose(got, want)
