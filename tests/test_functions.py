@@ -25,6 +25,12 @@ def test_to_code_trims_and_drops_whole_number_point_zero(spark):
     assert _one(spark, values, to_code("x")) == ["1", "47", "1.5", "E81000007", "-9", "2.00", None, ""]
 
 
+def test_any_outer_whitespace_goes(spark):
+    values = ["\u00a07.0\t", "\u20287", "é 7\u3000", "~~7 ", "7\n", "~", "7 0"]
+    assert _one(spark, values, to_code("x")) == ["7", "7", "é 7", "~~7", "7", "~", "7 0"]
+    assert _one(spark, values, to_number("x")) == [7.0, 7.0, None, None, 7.0, None, None]
+
+
 def test_packed_dates(spark):
     values = ["22012019", "8112023.0", "1012020", "31022023", "-9", "310420231", None, "29022024"]
     got = _one(spark, values, parse_packed_date("x"))

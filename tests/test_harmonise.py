@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from surveyframe.operators.harmonise import CanonicalColumn, MappingSpec, harmonise_extracts, mapping_lineage
+from surveyframe.plans.core import core_table
 from surveyframe.sources.extracts import label_extract, stack_extracts, upper_case_columns
 
 SPEC = MappingSpec(
@@ -73,3 +74,10 @@ def test_duplicate_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame(rows, "g string, a int, b string")
     got = {r["g"]: r["duplicate_rows"] for r in duplicate_rows(df, ["g"]).collect()}
     assert got == {"p": 2, "q": 1}
+
+
+def test_the_core_table_runs_as_compiled_code(spark, data_root):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    core_table(spark, f"{data_root}/sf0.001")
+    assert int(spark.conf.get(limit)) <= 8000
