@@ -195,12 +195,19 @@ def area_employment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     People surveyed in both years count as one unit each, so the error allows for their answers being alike.
     """
-    known = core_table(spark, data_dir).where("WEIGHT > 0 AND YEAR IS NOT NULL AND ITL3_CODE IS NOT NULL AND LABOUR_STATUS IS NOT NULL")
+    return employment_changes(core_table(spark, data_dir), job_folder(spark, "area_employment_changes", data_dir))
+
+
+def employment_changes(core: DataFrame, out_dir: str) -> DataFrame:
+    """Changes as in :func:`area_employment_changes`; people and areas, which several steps read, are written to ``out_dir`` once."""
+    spark = core.sparkSession
+    known = core.where("WEIGHT > 0 AND YEAR IS NOT NULL AND ITL3_CODE IS NOT NULL AND LABOUR_STATUS IS NOT NULL")
     held = known.groupBy("ITL3_CODE", "YEAR", "PERSON_ID").agg(
         F.sum("WEIGHT").alias("weight"), F.sum(F.col("WEIGHT") * employed()).alias("working")
     )
-    held = held.where(F.col("YEAR") >= BASE_YEAR)
+    held = spark.read.parquet(write_table(held.where(F.col("YEAR") >= BASE_YEAR), f"{out_dir}/people"))
     areas = held.groupBy("ITL3_CODE", "YEAR").agg(F.sum("weight").alias("whole"), (F.sum("working") / F.sum("weight")).alias("share"))
+    areas = spark.read.parquet(write_table(areas, f"{out_dir}/areas"))
     base = areas.where(F.col("YEAR") == BASE_YEAR).select("ITL3_CODE", F.col("share").alias("before"))
     later = areas.where(F.col("YEAR") > BASE_YEAR).join(base, "ITL3_CODE")  # one row per area and year
 

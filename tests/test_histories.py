@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from surveyframe.plans import histories
 
@@ -64,3 +65,19 @@ def test_replaced_codes_are_followed_to_the_one_in_use(spark, tmp_path):
     assert got == {
         "A": (2019, "B", 3, 2, "C"), "B": (2020, "C", 2, 2, "C"), "D": (2019, None, 0, 0, None), "E": (2019, "B", 2, 1, "C"),
     }
+
+
+def test_changes_of_an_area_read_the_core_table_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(weight: float) -> float:
+        read.add(1)
+        return weight
+
+    rows = [(str(i), year, "A", "1" if i < working else "2") for year, working in ((2019, 6), (2020, 3)) for i in range(12)]
+    core = spark.createDataFrame(rows, "PERSON_ID string, YEAR int, ITL3_CODE string, LABOUR_STATUS string")
+    core = core.withColumn("WEIGHT", F.udf(seen, "double")(F.lit(1.0) + 0 * F.col("YEAR")))
+    (found,) = histories.employment_changes(core, str(tmp_path)).collect()
+    assert (found["YEAR"], found["persons"], found["rate"], found["change"]) == (2020, 12, 25.0, -25.0)
+    # Each of the two uses of the weight, in the filter and in the sums, may call the function.
+    assert read.value <= 2 * len(rows)
