@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from surveyframe.operators.harmonise import CanonicalColumn, MappingSpec, harmonise_extracts, mapping_lineage
+from surveyframe.operators.profile import duplicate_rows
 from surveyframe.plans.core import SurveyInputs
 from surveyframe.sources.extracts import label_extract, stack_extracts, upper_case_columns
 
@@ -68,14 +70,25 @@ def test_stack_fills_absent_columns(spark):
 
 
 def test_duplicate_rows_treat_nulls_as_equal(spark):
-    from surveyframe.operators.profile import duplicate_rows
-
     rows = [("p", 1, None), ("p", 1, None), ("p", 1, None), ("p", 2, "x"), ("q", 2, "x"), ("q", 2, "x"), ("q", None, None)]
     df = spark.createDataFrame(rows, "g string, a int, b string")
     got = {r["g"]: r["duplicate_rows"] for r in duplicate_rows(df, ["g"]).collect()}
     assert got == {"p": 2, "q": 1}
 
 
+def test_duplicate_rows_read_every_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value: str) -> str:
+        read.add(1)
+        return value
+
+    rows = [("x", None), (None, "x"), ("x", "y"), ("y", "x"), ("x", "y"), ("xy", ""), ("", "xy")]
+    df = spark.createDataFrame(rows, "a string, b string").withColumn("c", F.udf(seen)(F.lit("z")))
+    assert [r["duplicate_rows"] for r in duplicate_rows(df).collect()] == [1]
+    assert read.value == len(rows)
+
+
 def test_the_core_table_runs_as_compiled_code(spark, tmp_path):
     limit = "spark.sql.codegen.hugeMethodLimit"
     spark.conf.unset(limit)
