@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyframe import presets
-from surveyframe.plans import forecasting
+from surveyframe.plans import forecasting, modelling
 
 
 @pytest.fixture
@@ -29,6 +29,14 @@ def counted(spark):
     return people.withColumn("AGE", F.udf(seen, "double")(20.0 + F.length("PERSON_ID"))), read
 
 
+def test_training_statistics(spark, counted, monkeypatch):
+    core, read = counted
+    monkeypatch.setattr(modelling, "_core", lambda *_: core)
+    fills = {r["feature"]: r["fill"] for r in modelling.training_fill_values(spark, "fills").collect()}
+    assert (fills["AGE"], fills["YEAR"], fills["SEX"]) == ("22", "2022", "1")
+    assert read.value == core.count()
+
+
 def test_regional_backtest(spark, counted, monkeypatch):
     core, read = counted
     series = core.where("AGE > 0").groupBy("REGION_CODE", F.col("REF_DATE").alias("month")).agg(F.avg("YEAR").alias("rate"))
