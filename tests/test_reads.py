@@ -37,6 +37,14 @@ def test_training_statistics(spark, counted, monkeypatch):
     assert read.value == core.count()
 
 
+def test_vocabulary(spark, counted, monkeypatch):
+    core, read = counted
+    monkeypatch.setattr(modelling, "_core", lambda *_: core)
+    found = {(r["value"], r["train_rows"]) for r in modelling.one_hot_vocabulary(spark, "words").collect() if r["feature"] == "SEX"}
+    assert found == {("1", 24), ("2", 12)}
+    assert read.value == core.count()
+
+
 def test_regional_backtest(spark, counted, monkeypatch):
     core, read = counted
     series = core.where("AGE > 0").groupBy("REGION_CODE", F.col("REF_DATE").alias("month")).agg(F.avg("YEAR").alias("rate"))
