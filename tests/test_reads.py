@@ -45,6 +45,14 @@ def test_vocabulary(spark, counted, monkeypatch):
     assert read.value == core.count()
 
 
+def test_employment_classifier(spark, counted, monkeypatch):
+    core, read = counted
+    monkeypatch.setattr(modelling, "_core", lambda *_: core)
+    found = modelling.employment_classifier(spark, "employment").collect()
+    assert len(found) == 48 and all(r["prediction"] == r["label"] for r in found)
+    assert read.value == core.count()
+
+
 def test_regional_backtest(spark, counted, monkeypatch):
     core, read = counted
     series = core.where("AGE > 0").groupBy("REGION_CODE", F.col("REF_DATE").alias("month")).agg(F.avg("YEAR").alias("rate"))
